@@ -35,11 +35,21 @@ def quantized_distance(xs: Sequence[Column], ys: Sequence, scale: int = DISTANCE
 
 def nearest_centre(xs: Sequence[Column], centres: Sequence[Sequence[float]]) -> tuple[Column, Column]:
     """(index of the nearest centre, squared distance to it); ties go to the lower index."""
-    dists = [squared_distance(xs, c) for c in centres]
+    return nearest_of([squared_distance(xs, c) for c in centres])
+
+
+def nearest_of(dists: Sequence[Column]) -> tuple[Column, Column]:
+    """(index of the least of ``dists``, that least); ties go to the lower index.
+
+    The label is never null, so no null check on it is inferred and pushed
+    below the projection that computes it.
+    """
     best = dists[0] if len(dists) == 1 else F.least(*dists)
     label = None
-    for i, d in enumerate(dists):
+    for i, d in enumerate(dists[:-1]):
         label = F.when(d == best, F.lit(i)) if label is None else label.when(d == best, F.lit(i))
+    last = F.lit(len(dists) - 1)
+    label = last if label is None else label.otherwise(last)
     return label.cast("int"), best
 
 

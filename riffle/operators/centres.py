@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riffle.functions.vector import centre_array, nearest_centre
+from riffle.functions.vector import centre_array, nearest_of, squared_distance
 from riffle.operators.scaling import VEC
 
 
@@ -20,8 +20,12 @@ def label_by_centres(
     centroid: str | None = None,
 ) -> DataFrame:
     """Add the nearest centre's number (ties to the lower) and the squared distance to it."""
-    lab, d = nearest_centre([F.col(c) for c in vec], centres)
-    out = df.withColumn(label, lab).withColumn(dist, d)
+    # Distances first, as their own columns, so each is computed once per row.
+    names = [f"_d{i}" for i in range(len(centres))]
+    xs = [F.col(c) for c in vec]
+    out = df.select("*", *[squared_distance(xs, c).alias(n) for n, c in zip(names, centres)])
+    lab, d = nearest_of([F.col(n) for n in names])
+    out = out.withColumn(label, lab).withColumn(dist, d).drop(*names)
     if centroid:
         out = out.withColumn(centroid, centre_array(centres, F.col(label)))
     return out

@@ -37,11 +37,9 @@ class TrackModel:
 
     def assign(self, df: DataFrame, label: str = "prediction", centroid: str | None = "centroid") -> DataFrame:
         """Add the nearest centre's number (ties to the lower) and, optionally, the centre."""
-        lab, _ = nearest_centre([F.col(c) for c in VEC], self.centres)
-        out = df.withColumn(label, lab)
-        if centroid:
-            out = out.withColumn(centroid, centre_array(self.centres, F.col(label)))
-        return out
+        from riffle.operators.centres import label_by_centres
+
+        return label_by_centres(df, self.centres, label=label, dist="_dist", centroid=centroid).drop("_dist")
 
     def to_json(self) -> str:
         return json.dumps(
@@ -90,10 +88,18 @@ def drop_empty_centres(scaled: DataFrame, centres: list[list[float]]) -> list[li
 
 
 def train(
-    df: DataFrame, k: int = 5, seed: int = 1, weight: str | None = None
+    df: DataFrame,
+    k: int = 5,
+    seed: int = 1,
+    weight: str | None = None,
+    scales: list[float] | None = None,
 ) -> TrackModel:
-    """Fit scales and k-means on valid rows of ``df`` (raw feature columns)."""
-    scales = fit_scales(df)
+    """Fit scales and k-means on ``df`` (raw feature columns, valid rows only).
+
+    With ``weight``, each row stands for that many identical rows; pass the
+    ``scales`` of the unweighted rows then.
+    """
+    scales = scales if scales is not None else fit_scales(df)
     model = TrackModel(scales=scales, centres=[])
     scaled = model.standardize(df)
     spark = df.sparkSession

@@ -31,6 +31,12 @@ from riffle.operators.scaling import VEC
 MAX_BROADCAST_ROWS = 1_000_000
 
 
+def seed_token(identity: Sequence[Column], salt: str = "seed") -> Column:
+    """A 60-bit random-looking rank: the first 15 hex digits of md5(salt:identity...)."""
+    text = F.concat_ws(":", F.lit(salt), *[F.coalesce(c.cast("string"), F.lit("")) for c in identity])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
 def pick_one(
     df: DataFrame,
     by: Sequence[str],
@@ -40,15 +46,20 @@ def pick_one(
 ) -> DataFrame:
     """One row per group, chosen uniformly at random yet reproducibly.
 
-    Each row is ranked by the md5 of the salt and its identity; the smallest
-    wins, so a track played more often is likelier to be chosen.  ``min_by``
-    aggregates map-side, so a listener with a huge history costs no skew.
+    Each row gets a hash token of the salt and its identity; the row with the
+    smallest token wins, so a track played more often is likelier to win.
+    The smallest token per group is a fixed-width hash aggregate (partial,
+    map-side: a listener with a huge history is no hot spot); the winners
+    are then found by a join on (group, token), which adaptive execution
+    broadcasts when the groups are few.  Rows sharing a token are copies of
+    one play, so keeping any one of them is exact.
     """
     columns = list(columns or [c for c in df.columns if c not in by])
-    token = F.md5(F.concat_ws(":", F.lit(salt), *[F.coalesce(c.cast("string"), F.lit("")) for c in identity]))
-    order = F.struct(token, *[F.col(c) for c in columns])
-    picked = df.groupBy(*by).agg(F.min_by(F.struct(*columns), order).alias("_p"))
-    return picked.where(F.col("_p").isNotNull()).select(*by, "_p.*")
+    ranked = df.select(*by, *columns, seed_token(identity, salt).alias("_tok"))
+    best = ranked.groupBy(*by).agg(F.min("_tok").alias("_tok"))
+    winners = ranked.join(best, [*by, "_tok"], "left_semi")
+    one = winners.groupBy(*by, "_tok").agg(F.min_by(F.struct(*columns), F.struct(*columns)).alias("_p"))
+    return one.select(*by, "_p.*")
 
 
 def nearest_titles(
