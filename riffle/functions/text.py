@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def artist_names(artists: Column) -> Column:
@@ -34,7 +35,7 @@ def duration_text(ms: Column) -> Column:
     return F.when(ms.isNotNull(), F.format_string("%02d:%02d", minutes, seconds))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _two_decimals(values: pd.Series) -> pd.Series:
     step = Decimal("0.01")
 
