@@ -25,7 +25,9 @@ def decoded(messages: DataFrame) -> DataFrame:
 
 def complete(topic: Column, v: Column, text: Column) -> Column:
     """Whether an object carries what its topic's consumer needs."""
-    kind = lambda f: J.field_kind(v, f)
+    def kind(f: str) -> Column:
+        return J.field_kind(v, f)
+
     track_id = F.from_json(text, "id string")["id"]
     tracks = (kind("id") == J.KIND_STRING) & (F.length(track_id) > 0)
     plays = kind("track_id") == J.KIND_STRING
@@ -76,7 +78,10 @@ def field_types(messages: DataFrame) -> DataFrame:
     )
     kinds = F.col("_kinds")
     one = F.size(kinds) == 1
-    has = lambda k: F.array_contains(kinds, k)
+
+    def has(k: str) -> Column:
+        return F.array_contains(kinds, k)
+
     numeric_only = F.size(F.array_except(kinds, F.array(F.lit(J.KIND_INTEGER), F.lit(J.KIND_NUMBER)))) == 0
     type_ = (
         F.when(F.size(kinds) == 0, "null")
