@@ -52,3 +52,41 @@ TIMING = T.StructType(
         T.StructField("time", T.DoubleType()),
     ]
 )
+
+ARTIST = T.StructType([T.StructField("id", T.StringType()), T.StructField("name", T.StringType())])
+IMAGE = T.StructType(
+    [T.StructField("url", T.StringType()), T.StructField("height", T.IntegerType()), T.StructField("width", T.IntegerType())]
+)
+ALBUM = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("release_date", T.StringType()),
+        T.StructField("images", T.ArrayType(IMAGE)),
+    ]
+)
+AUDIO_FEATURES = T.StructType(
+    [T.StructField("id", T.StringType())]
+    + [T.StructField(f, T.DoubleType()) for f in FEATURES]
+    + [
+        T.StructField("mode", T.DoubleType()),
+        T.StructField("key", T.IntegerType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField("time_signature", T.IntegerType()),
+    ]
+)
+# A track document as the music API returns it.
+TRACK = T.StructType(
+    [
+        T.StructField("id", T.StringType()),
+        T.StructField("name", T.StringType()),
+        T.StructField("duration_ms", T.LongType()),
+        T.StructField("explicit", T.BooleanType()),
+        T.StructField("popularity", T.IntegerType()),
+        T.StructField("artists", T.ArrayType(ARTIST)),
+        T.StructField("album", ALBUM),
+    ]
+)
+# A crawled track message: the document plus its audio features.
+TRACK_MESSAGE = T.StructType([*TRACK.fields, T.StructField("type", T.StringType()),
+                              T.StructField("audio_features", AUDIO_FEATURES)])
