@@ -14,12 +14,14 @@ A field's typed value is its ``from_json`` value when its kind fits, else null.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Bare non-finite number tokens in value position (after ':' '[' or ',').
-_BARE_NON_FINITE = r"(?<=[:\[,]\s{0,32})-?(?:NaN|Infinity)(?=\s*[,\]\}])"
+# Bare non-finite number tokens in value position (after ':' '[' or ','); the
+# named group keeps the separator and any spaces before the token.
+_BARE_NON_FINITE = r"(?<sep>[:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,\]\}])"
+_REPLACEMENT = "${sep}0.5"
 
 KIND_STRING = "string"
 KIND_INTEGER = "integer"
@@ -39,9 +41,18 @@ def is_empty(value: Column) -> Column:
     return value.isNull() | (F.length(value) == 0)
 
 
+def without_non_finite(text: Column) -> Column:
+    """The text with bare NaN/Infinity tokens replaced by 0.5, for kind checks only.
+
+    The regular expression runs only on the few texts that contain such a word.
+    """
+    suspect = text.contains("NaN") | text.contains("Infinity")
+    return F.when(suspect, F.regexp_replace(text, _BARE_NON_FINITE, _REPLACEMENT)).otherwise(text)
+
+
 def parse_variant(text: Column) -> Column:
     """Variant of a JSON document, or null when it is not well-formed JSON."""
-    return F.try_parse_json(F.regexp_replace(text, _BARE_NON_FINITE, "0.5"))
+    return F.try_parse_json(without_non_finite(text))
 
 
 def is_object(text: Column, variant: Column) -> Column:
@@ -82,8 +93,17 @@ def is_number_kind(kind: Column) -> Column:
     return kind.isin(KIND_INTEGER, KIND_NUMBER)
 
 
+def field_schema(strings=(), numbers=(), integers=()) -> T.StructType:
+    """The ``from_json`` schema reading the named top-level fields."""
+    return T.StructType(
+        [T.StructField(f, T.StringType()) for f in strings]
+        + [T.StructField(f, T.DoubleType()) for f in numbers]
+        + [T.StructField(f, T.LongType()) for f in integers]
+    )
+
+
 def typed_fields(
-    text: Column,
+    parsed: Column,
     variant: Column,
     strings: list[str] = (),
     numbers: list[str] = (),
@@ -91,26 +111,38 @@ def typed_fields(
 ) -> list[Column]:
     """Columns for the named top-level fields, null unless the JSON kind fits.
 
-    ``strings`` must be JSON strings, ``numbers`` any JSON number (bare NaN
-    included; quoted numbers give null), ``integers`` JSON integers that fit
-    64 bits.
+    ``parsed`` is ``from_json`` of the text with ``field_schema`` of the same
+    names.  ``strings`` must be JSON strings, ``numbers`` any JSON number
+    (bare NaN included; quoted numbers give null), ``integers`` JSON integers
+    that fit 64 bits.
+
+    ``from_json`` already gives null for a quoted, boolean or nested value
+    read as a number, and for anything but an integer token read as bigint;
+    only strings (which it also makes from numbers) and quoted NaN/Infinity
+    need the exact kind from the variant.
     """
-    schema = T.StructType(
-        [T.StructField(f, T.StringType()) for f in strings]
-        + [T.StructField(f, T.DoubleType()) for f in numbers]
-        + [T.StructField(f, T.LongType()) for f in integers]
-    )
-    parsed = F.from_json(text, schema)
     cols = []
     for f in strings:
         cols.append(F.when(field_kind(variant, f) == KIND_STRING, parsed[f]).alias(f))
     for f in numbers:
-        cols.append(F.when(is_number_kind(field_kind(variant, f)), parsed[f]).alias(f))
+        x = parsed[f]
+        plain = ~(F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
+        cols.append(F.when(plain | is_number_kind(field_kind(variant, f)), x).alias(f))
     for f in integers:
-        cols.append(F.when(field_kind(variant, f) == KIND_INTEGER, parsed[f]).alias(f))
+        cols.append(parsed[f].alias(f))
     return cols
 
 
+def evaluate_once(df: DataFrame, cols: list[Column]) -> DataFrame:
+    """Add ``cols``, each computed exactly once per row.
+
+    They are produced by a one-element ``inline``, so the optimizer cannot
+    copy their (costly) expressions into later filters or into every use of
+    a field; parsing a message twice per field would otherwise be the plan.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*cols))))
+
+
 def to_json_message(*cols: Column | str) -> Column:
     """One JSON object per row; nulls written out, times in UTC microseconds."""
     return F.to_json(

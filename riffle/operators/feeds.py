@@ -19,11 +19,9 @@ def feed_entries(messages: DataFrame) -> DataFrame:
 
     The listener is the integer user_id, else one shared null group.
     """
-    d = decoded(messages).where(F.col("_obj"))
-    fields = J.typed_fields(
-        F.col("_text"), F.col("_v"), strings=["name", "key"], integers=["distance", "user_id"]
-    )
-    e = d.select(*ORDER, *fields)
+    spec = dict(strings=["name", "key"], integers=["distance", "user_id"])
+    d = decoded(messages, J.field_schema(**spec)).where(F.col("_obj"))
+    e = J.evaluate_once(d.select(*ORDER, "_p", "_v"), J.typed_fields(F.col("_p"), F.col("_v"), **spec))
     return e.where(F.col("name").isNotNull() & F.col("key").isNotNull() & F.col("distance").isNotNull()).select(
         "user_id", *ORDER, "key", "name", "distance"
     )
@@ -90,9 +88,9 @@ def live_feeds(entries: DataFrame, now, ttl_seconds: int = FEED_TTL_SECONDS) ->
 def profile_updates(messages: DataFrame, fields=FEATURES) -> DataFrame:
     """(user_id, field, value, timestamp, partition, offset) per counting message and numeric field,
     plus one row per counting message with field null (for the listener's last-seen time)."""
-    d = decoded(messages).where(F.col("_obj"))
-    typed = J.typed_fields(F.col("_text"), F.col("_v"), numbers=list(fields), integers=["user_id"])
-    d = d.select(*ORDER, *typed)
+    spec = dict(numbers=list(fields), integers=["user_id"])
+    d = decoded(messages, J.field_schema(**spec)).where(F.col("_obj"))
+    d = J.evaluate_once(d.select(*ORDER, "_p", "_v"), J.typed_fields(F.col("_p"), F.col("_v"), **spec))
     pairs = F.array(
         F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("double").alias("value")),
         *[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields],

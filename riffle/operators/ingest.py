@@ -46,10 +46,9 @@ def with_features(tracks: DataFrame, lookups: DataFrame) -> DataFrame:
 
 def track_messages(messages: DataFrame) -> DataFrame:
     """Valid crawled-track messages (a JSON object with a non-empty string id), decoded."""
-    d = decoded(messages).where(F.col("_obj"))
-    doc = F.from_json(F.col("_text"), TRACK_MESSAGE)
-    ok = (J.field_kind(F.col("_v"), "id") == J.KIND_STRING) & (F.length(doc["id"]) > 0)
-    return d.where(ok).select("topic", "partition", "offset", "timestamp", doc.alias("doc")).select(
+    d = decoded(messages, TRACK_MESSAGE).where(F.col("_obj"))
+    ok = (J.field_kind(F.col("_v"), "id") == J.KIND_STRING) & (F.length(F.col("_p.id")) > 0)
+    return d.where(ok).select("topic", "partition", "offset", "timestamp", F.col("_p").alias("doc")).select(
         "topic", "partition", "offset", "timestamp", *[F.col("doc." + c).alias(c) for c in CATALOG_COLUMNS]
     )
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riffle.functions import json as J
 from riffle.schema import FEATURES
@@ -12,34 +13,49 @@ from riffle.schema import FEATURES
 TRACKS, PLAYS, RECOMMENDATIONS, PROFILES = "tracks", "latest_tracks", "recommendations", "characteristic"
 
 
-def decoded(messages: DataFrame) -> DataFrame:
-    """Envelope columns plus ``_text`` (payload), ``_v`` (variant) and ``_obj`` (is a JSON object)."""
-    text = J.body_text(F.col("value"))
-    return (
-        messages.withColumn("_text", text)
-        .withColumn("_v", J.parse_variant(F.col("_text")))
-        .withColumn("_empty", J.is_empty(F.col("value")))
-        .withColumn("_obj", ~F.col("_empty") & J.is_object(F.col("_text"), F.col("_v")))
-    )
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small batch input over the session's cores before costly per-row parsing.
 
+    Only a batch input with fewer partitions than the default parallelism is
+    repartitioned (a small shuffle); large inputs and streams are left as
+    they are.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
-def complete(topic: Column, v: Column, text: Column) -> Column:
-    """Whether an object carries what its topic's consumer needs."""
-    def kind(f: str) -> Column:
-        return J.field_kind(v, f)
 
-    track_id = F.from_json(text, "id string")["id"]
-    tracks = (kind("id") == J.KIND_STRING) & (F.length(track_id) > 0)
-    plays = kind("track_id") == J.KIND_STRING
-    recs = (
-        (kind("name") == J.KIND_STRING)
-        & (kind("distance") == J.KIND_INTEGER)
-        & (kind("key") == J.KIND_STRING)
-    )
+def decoded(messages: DataFrame, fields: T.StructType | None = None) -> DataFrame:
+    """Envelope columns plus ``_text`` (payload), ``_v`` (variant), ``_obj`` (is a JSON object)
+    and, given ``fields``, ``_p``: the payload read with that schema.  Each is computed once per row."""
+    d = spread(messages).withColumn("_text", J.body_text(F.col("value")))
+    once = [J.parse_variant(F.col("_text")).alias("_v")]
+    if fields is not None:
+        once.append(F.from_json(F.col("_text"), fields).alias("_p"))
+    d = J.evaluate_once(d, once)
+    empty = J.is_empty(F.col("value"))
+    return d.withColumn("_empty", empty).withColumn("_obj", ~empty & J.is_object(F.col("_text"), F.col("_v")))
+
+
+CONSUMER_FIELDS = J.field_schema(strings=["id", "track_id", "name", "key"], numbers=FEATURES, integers=["distance"])
+
+
+def complete(topic: Column, v: Column, p: Column) -> Column:
+    """Whether an object carries what its topic's consumer needs (``p``: payload read with CONSUMER_FIELDS)."""
+
+    def is_string(f: str) -> Column:
+        return J.field_kind(v, f) == J.KIND_STRING
+
+    numbers = J.typed_fields(p, v, numbers=FEATURES)
+    tracks = is_string("id") & (F.length(p["id"]) > 0)
+    plays = is_string("track_id")
+    recs = is_string("name") & p["distance"].isNotNull() & is_string("key")
     profile = None
-    for f in FEATURES:
-        c = J.is_number_kind(kind(f))
-        profile = c if profile is None else profile | c
+    for c in numbers:
+        profile = c.isNotNull() if profile is None else profile | c.isNotNull()
     return (
         F.when(topic == TRACKS, tracks)
         .when(topic == PLAYS, plays)
@@ -51,8 +67,8 @@ def complete(topic: Column, v: Column, text: Column) -> Column:
 
 def quality(messages: DataFrame) -> DataFrame:
     """Per topic: all, empty, unparseable, incomplete and valid message counts."""
-    d = decoded(messages)
-    ok = F.coalesce(complete(F.col("topic"), F.col("_v"), F.col("_text")), F.lit(False))
+    d = decoded(messages, CONSUMER_FIELDS)
+    ok = F.coalesce(complete(F.col("topic"), F.col("_v"), F.col("_p")), F.lit(False))
     cls = (
         F.when(F.col("_empty"), "empty")
         .when(~F.col("_obj"), "unparseable")
@@ -69,7 +85,7 @@ def quality(messages: DataFrame) -> DataFrame:
 def field_types(messages: DataFrame) -> DataFrame:
     """Top-level fields of the JSON objects per topic, with an inferred type and presence count."""
     d = decoded(messages).where(F.col("_obj"))
-    sane = F.regexp_replace(F.col("_text"), J._BARE_NON_FINITE, "0.5")
+    sane = J.without_non_finite(F.col("_text"))
     fields = d.select("topic", F.explode(F.from_json(sane, "map<string,variant>")).alias("field", "_val"))
     fields = fields.select("topic", "field", J.value_kind(F.col("_val")).alias("_k"))
     per = fields.groupBy("topic", "field").agg(

@@ -12,7 +12,7 @@ from riffle.operators.ingest import CATALOG_COLUMNS, absent, first_per_id, searc
 from riffle.operators.sinks import TopicSink, materialize, publish
 from riffle.schema import TRACK_MESSAGE
 from riffle.sources.tables import read_table
-from riffle.streaming.io import TopicSource, read_batches, read_stream, run_to_end, write_batch
+from riffle.streaming.io import TopicSource, replay, read_batches, read_stream, run_to_end, write_batch
 
 MAX_BROADCAST_IDS = 1_000_000
 
@@ -76,5 +76,5 @@ def read_catalog_store(spark: SparkSession, store: str) -> DataFrame:
 def ingest_track_feed(spark: SparkSession, base: str) -> DataFrame:
     """Replay the tracks topic into a fresh catalog store; returns the stored documents."""
     run = workspace.fresh(spark, "streams", "ingest_track_feed")
-    run_to_end(start_catalog_ingest(spark, TopicSource.table(base, "track_feed"), f"{run}/store", f"{run}/checkpoint"))
+    run_to_end(start_catalog_ingest(spark, replay(spark, base, "track_feed"), f"{run}/store", f"{run}/checkpoint"))
     return read_catalog_store(spark, f"{run}/store")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riffle import workspace
-from riffle.streaming.io import TopicSource, read_batches, read_stream, run_to_end, write_batch
+from riffle.streaming.io import TopicSource, replay, read_batches, read_stream, run_to_end, write_batch
 from riffle.streaming.plays import ARCHIVE_COLUMNS, play_fields
 
 QUARANTINE = T.StructType(
@@ -64,7 +64,7 @@ def archive_play_stream(spark: SparkSession, base: str) -> DataFrame:
     run = workspace.fresh(spark, "streams", "archive_play_stream")
     run_to_end(
         start_archive(
-            spark, TopicSource.table(base, "play_feed"), f"{run}/archive", f"{run}/quarantine", f"{run}/checkpoint"
+            spark, replay(spark, base, "play_feed"), f"{run}/archive", f"{run}/quarantine", f"{run}/checkpoint"
         )
     )
     return read_archive(spark, f"{run}/archive")

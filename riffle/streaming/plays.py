@@ -18,14 +18,16 @@ ARCHIVE_COLUMNS = [
 
 def play_fields(messages: DataFrame) -> DataFrame:
     """Every message with its typed play fields and ``_valid`` (a JSON object with a string track_id)."""
-    d = decoded(messages)
-    typed = J.typed_fields(
-        F.col("_text"), F.col("_v"),
+    spec = dict(
         strings=["track_id", "track_name", "artist_name", "artist", "album_image", "played_at"],
         numbers=PLAY_FIELDS_NUMBER,
         integers=PLAY_FIELDS_INTEGER,
     )
-    d = d.select("partition", "offset", "timestamp", "_text", "_obj", *typed)
+    d = decoded(messages, J.field_schema(**spec))
+    d = J.evaluate_once(
+        d.select("partition", "offset", "timestamp", "_text", "_obj", "_p", "_v"),
+        J.typed_fields(F.col("_p"), F.col("_v"), **spec),
+    ).drop("_p", "_v")
     return d.select(
         "partition", "offset", "timestamp", "_text",
         (F.col("_obj") & F.col("track_id").isNotNull()).alias("_valid"),

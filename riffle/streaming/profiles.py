@@ -11,7 +11,7 @@ from riffle.functions.json import to_json_message
 from riffle.operators.profile import feature_mean
 from riffle.operators.sinks import TopicSink, envelope
 from riffle.schema import FEATURES
-from riffle.streaming.io import TopicSource, latest_batch_rows, read_batches, read_stream, run_to_end, write_batch
+from riffle.streaming.io import TopicSource, replay, latest_batch_rows, read_batches, read_stream, run_to_end, write_batch
 from riffle.streaming.plays import play_fields
 
 WINDOW = "10 seconds"
@@ -76,7 +76,7 @@ def read_profiles(spark: SparkSession, results: str, by_listener: bool) -> DataF
 def _run(spark: SparkSession, base: str, by_listener: bool, name: str) -> DataFrame:
     run = workspace.fresh(spark, "streams", name)
     topic = TopicSink(topic="characteristic", path=f"{run}/topic")
-    run_to_end(start_profiles(spark, TopicSource.table(base, "play_feed"), f"{run}/results", topic,
+    run_to_end(start_profiles(spark, replay(spark, base, "play_feed"), f"{run}/results", topic,
                               f"{run}/checkpoint", by_listener))
     return read_profiles(spark, f"{run}/results", by_listener)
 

@@ -21,6 +21,7 @@ from riffle.operators.search import nearest_titles, seed_token
 from riffle.operators.sinks import TopicSink, envelope
 from riffle.streaming.io import (
     TopicSource,
+    replay,
     latest_batch_rows,
     read_batches,
     read_stream,
@@ -134,7 +135,7 @@ def run_recommender(spark: SparkSession, base: str, name: str, clustered: bool,
     topic = TopicSink(topic=RECOMMENDATION_TOPIC, path=f"{run}/topic")
     run_to_end(
         start_recommender(
-            spark, TopicSource.table(base, "play_feed"), model, index, f"{run}/results", topic,
+            spark, replay(spark, base, "play_feed"), model, index, f"{run}/results", topic,
             f"{run}/timings", f"{run}/checkpoint", clustered=clustered, by_listener=by_listener,
         )
     )

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from riffle import workspace
 from riffle.operators.feeds import ORDER, feed_entries, live_feeds, profile_updates
-from riffle.streaming.io import TopicSource, latest_batch_rows, read_batches, read_stream, run_to_end, write_batch
+from riffle.streaming.io import TopicSource, replay, latest_batch_rows, read_batches, read_stream, run_to_end, write_batch
 
 ENTRY = T.StructType(
     [
@@ -58,7 +58,7 @@ def read_feed_state(spark: SparkSession, entries: str, clock: str, ttl_seconds:
 def recommendation_feed_state(spark: SparkSession, base: str) -> DataFrame:
     """Replay the recommendations topic from its earliest offsets and return the live feeds."""
     run = workspace.fresh(spark, "streams", "recommendation_feed_state")
-    run_to_end(start_feed_log(spark, TopicSource.table(base, "rec_feed"), f"{run}/entries", f"{run}/clock",
+    run_to_end(start_feed_log(spark, replay(spark, base, "rec_feed"), f"{run}/entries", f"{run}/clock",
                               f"{run}/checkpoint"))
     return read_feed_state(spark, f"{run}/entries", f"{run}/clock")
 
@@ -108,6 +108,6 @@ def read_profile_state(spark: SparkSession, results: str) -> DataFrame:
 def profile_state(spark: SparkSession, base: str) -> DataFrame:
     """Replay the profile topic and return every listener's merged taste profile."""
     run = workspace.fresh(spark, "streams", "profile_state")
-    run_to_end(start_profile_state(spark, TopicSource.table(base, "profile_feed"), f"{run}/results",
+    run_to_end(start_profile_state(spark, replay(spark, base, "profile_feed"), f"{run}/results",
                                    f"{run}/checkpoint"))
     return read_profile_state(spark, f"{run}/results")
