@@ -62,6 +62,34 @@ def pick_one(
     return one.select(*by, "_p.*")
 
 
+BOUND_BUCKETS = 16
+
+
+def prune_to_bound(pairs: DataFrame, keys: Sequence[str], k: int, buckets: int = BOUND_BUCKETS) -> DataFrame:
+    """Drop pairs that cannot be among the k nearest distinct titles of their group.
+
+    Titles are hashed into buckets and the least distance per bucket is a
+    small fixed-width aggregate.  Minima of different buckets belong to
+    different titles, so the k-th smallest bucket minimum bounds the k-th
+    best title's distance: pairs farther than it are dropped, ties kept.  A
+    group with fewer than k occupied buckets is not pruned.  The bound table
+    has one row per group and is broadcast back onto the pairs, which keep
+    their partitioning.
+    """
+    bucket = F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")
+    mins = pairs.groupBy(*keys, bucket.alias("_b")).agg(F.min("distance").alias("_m"))
+    bound = mins.groupBy(*keys).agg(
+        F.when(F.count(F.lit(1)) >= k, F.element_at(F.array_sort(F.collect_list("_m")), k)).alias("_bound")
+    )
+    kept = pairs.join(F.broadcast(bound), list(keys), "left")
+    return kept.where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound"))).drop("_bound")
+
+
+def _hex_long(hex_text: Column, start: int) -> Column:
+    """15 hex digits (60 bits) of a digest as a bigint."""
+    return F.conv(F.substring(hex_text, start, 15), 16, 10).cast("bigint")
+
+
 def nearest_titles(
     seeds: DataFrame,
     index: DataFrame,
@@ -82,39 +110,50 @@ def nearest_titles(
     n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     part = ["cluster"] if within_cluster else []
     ident = ["key", *part, *VEC]
-    seeds = seeds.withColumn("_sid", F.sha2(F.to_json(F.struct(*ident)), 256))
-    searches = seeds.select("_sid", *ident).dropDuplicates(["_sid"]).checkpoint()
+    # The seed rows are fixed once (a reliable checkpoint); distinct searches
+    # get a compact id.  Both are read again below instead of recomputed.
+    sig = F.sha2(F.to_json(F.struct(*ident)), 256)
+    # A search is identified by 120 bits of the sha-256 of its key, cluster and vector.
+    seeds = seeds.withColumn("_sid", _hex_long(sig, 1)).withColumn("_sid2", _hex_long(sig, 16)).checkpoint()
+    searches = seeds.select("_sid", "_sid2", *ident).dropDuplicates(["_sid", "_sid2"])
     n_searches = searches.count()
 
     q = searches.select(
         "_sid",
+        "_sid2",
         F.col("key").alias("_key"),
         *[F.col(c).alias("_q" + c) for c in [*part, *VEC]],
         F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("_qslice"),
     )
     idx = index.select(
-        "name", *VEC, *part, F.pmod(F.xxhash64("track_id"), F.lit(n_slices)).cast("int").alias("_slice")
+        "name", *VEC, *part,
+        F.pmod(F.xxhash64("track_id"), F.lit(n_slices)).cast("int").alias("_slice"),
     )
     cond = idx["_slice"] == q["_qslice"]
     for c in part:
         cond = cond & (idx[c] == q["_q" + c])
     if n_searches * n_slices <= max_broadcast_rows:
         pairs = idx.repartition(n_slices, "_slice").join(F.broadcast(q), cond)
-        local_keys = ["_sid", "_slice"]
+        local_keys = ["_sid", "_sid2", "_slice"]
     else:
         pairs = idx.join(q, cond)
-        local_keys = ["_sid", *part, "_slice"]
+        local_keys = ["_sid", "_sid2", *part, "_slice"]
     if exclude_key:
         pairs = pairs.where(F.coalesce(F.col("name") != F.col("_key"), F.lit(True)))
     dist = quantized_distance([F.col(c) for c in VEC], [F.col("_q" + c) for c in VEC])
+    pairs = pairs.select(*local_keys, "name", dist.alias("distance"))
+    if n_searches * n_slices <= max_broadcast_rows:
+        pairs = prune_to_bound(pairs, local_keys, k)
 
-    by_title = pairs.groupBy(*local_keys, "name").agg(F.min(dist).alias("distance"))
+    by_title = pairs.groupBy(*local_keys, "name").agg(F.min("distance").alias("distance"))
     order = [F.col("distance").asc(), F.col("name").asc_nulls_last()]
     local = by_title.withColumn(
         "_r", F.row_number().over(Window.partitionBy(*local_keys).orderBy(*order))
     ).where(F.col("_r") <= k)
-    merged = local.groupBy("_sid", "name").agg(F.min("distance").alias("distance"))
+    merged = local.groupBy("_sid", "_sid2", "name").agg(F.min("distance").alias("distance"))
     top = merged.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_sid").orderBy(*order))
+        "rank", F.row_number().over(Window.partitionBy("_sid", "_sid2").orderBy(*order))
     ).where(F.col("rank") <= k)
-    return seeds.join(top, "_sid").drop("_sid")
+    return seeds.join(top.select("_sid", "_sid2", "rank", "name", "distance"), ["_sid", "_sid2"]).drop(
+        "_sid", "_sid2"
+    )

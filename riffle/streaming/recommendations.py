@@ -73,6 +73,13 @@ def start_recommender(
     strategy = "cluster" if clustered else "exhaustive"
 
     def recommend(df: DataFrame, batch_id: int) -> int:
+        df.persist()
+        try:
+            return recommend_batch(df, batch_id)
+        finally:
+            df.unpersist()
+
+    def recommend_batch(df: DataFrame, batch_id: int) -> int:
         seeds = df.select(
             F.col("w.start").alias("window_start"), *listener,
             F.col("seed.track_id").alias("seed_track_id"), F.col("seed.track_name").alias("key"),
