@@ -110,3 +110,16 @@ def profile_state(updates: DataFrame) -> DataFrame:
     return vals.join(seen, vals["user_id"].eqNullSafe(seen["_u"])).select(
         "user_id", "field", F.col("_v.value").alias("value"), F.col("_v.timestamp").alias("updated_at"), "last_seen"
     )
+
+
+def collect_feed(sessions: DataFrame) -> DataFrame:
+    """One row per listener, session and seed title: its entries as an array in arrival order, repeats kept.
+
+    A group is one title's entries within one session, so each array stays small.
+    """
+    entry = F.struct("entry_seq", "name", "distance")
+    return sessions.groupBy("user_id", "session_start", "key", "seed_seq").agg(
+        F.transform(F.array_sort(F.collect_list(entry)), lambda e: F.struct(e["name"].alias("name"),
+                                                                          e["distance"].alias("distance")))
+        .alias("entries")
+    )

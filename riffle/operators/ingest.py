@@ -85,3 +85,11 @@ def absent(incoming: DataFrame, stored_ids: DataFrame, broadcast_incoming: bool)
     return incoming.join(known, "id", "left_anti")
 
 
+
+
+def merge_feeds(*feeds: DataFrame) -> DataFrame:
+    """All hits of several crawls in one feed, duplicates kept (a union by column name)."""
+    out = feeds[0]
+    for f in feeds[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

@@ -56,8 +56,12 @@ def pick_one(
     """
     columns = list(columns or [c for c in df.columns if c not in by])
     ranked = df.select(*by, *columns, seed_token(identity, salt).alias("_tok"))
-    best = ranked.groupBy(*by).agg(F.min("_tok").alias("_tok"))
-    winners = ranked.join(best, [*by, "_tok"], "left_semi")
+    best = ranked.groupBy(*by).agg(F.min("_tok").alias("_best"))
+    best = best.select(*[F.col(c).alias("_g_" + c) for c in by], "_best")
+    cond = F.col("_tok") == F.col("_best")
+    for c in by:
+        cond = cond & F.col(c).eqNullSafe(F.col("_g_" + c))
+    winners = ranked.join(best, cond, "left_semi")
     one = winners.groupBy(*by, "_tok").agg(F.min_by(F.struct(*columns), F.struct(*columns)).alias("_p"))
     return one.select(*by, "_p.*")
 

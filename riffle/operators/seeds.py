@@ -43,3 +43,16 @@ def seed_token_sql(salt: str = "seed") -> str:
         "coalesce(CAST(epoch_us(timestamp) AS VARCHAR), '') || ':' || coalesce(track_id, '')"
     )
     return f"CAST(('0x' || left(md5({text}), 15)) AS BIGINT)"
+
+
+def conform_plays(plays: DataFrame) -> DataFrame:
+    """Play rows in the catalog's naming: ``name`` for the title, ``artists`` as an array of names."""
+    artists = F.when(F.col("artist_name").isNull(), F.array().cast("array<string>")).otherwise(
+        F.array(F.col("artist_name"))
+    )
+    return plays.withColumnsRenamed({"track_name": "name"}).withColumn("artists", artists).drop("artist_name")
+
+
+def drop_metadata(plays: DataFrame) -> DataFrame:
+    """Plays without the columns the model does not use; absent columns are ignored."""
+    return plays.drop("track_id", "album_image", "timestamp", "mode")
