@@ -137,7 +137,8 @@ def ensure_track_model(
     loaded = load_model(spark, folder)
     if loaded is not None:
         return loaded
-    index = feature_table(catalog)
+    workspace.shared_root(spark)
+    index = feature_table(catalog).checkpoint()
     model = train(index, k=k, seed=seed)
     index_path = f"{folder}/index-{uuid.uuid4().hex[:8]}"
     (

@@ -58,10 +58,21 @@ SELECT track_id, name, artists, {FEATURE_COLUMNS} FROM idx
 """
 
 
-def scaled_index(spark: SparkSession, base: str) -> DataFrame:
+def fixed_index(spark: SparkSession, base: str) -> DataFrame:
+    """The index, computed once and checkpointed: later steps read it instead of
+    regrouping the whole catalog again."""
+    from riffle import workspace
+
+    workspace.shared_root(spark)
+    return cat.feature_table(read_catalog(spark, base)).checkpoint()
+
+
+def scaled_index(spark: SparkSession, base: str, with_scales: bool = False):
     """The index with its features scaled to unit sample deviation, as s0..s8."""
-    index = cat.feature_table(read_catalog(spark, base))
-    return index.select("*", *scaled_columns(fit_scales(index)))
+    index = fixed_index(spark, base)
+    scales = fit_scales(index)
+    scaled = index.select("*", *scaled_columns(scales))
+    return (scaled, scales) if with_scales else scaled
 
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.functions.json import to_json_message
-from riffle.operators.catalog import feature_table
 from riffle.operators.centres import first_tracks_as_centres, label_by_centres
 from riffle.operators.model import TrackModel, ensure_track_model
-from riffle.operators.scaling import VEC, fit_scales, scaled_columns
+from riffle.operators.scaling import VEC
 from riffle.operators.search import nearest_titles
 from riffle.operators.seeds import choose_seeds, scaled_plays, seed_token_sql
 from riffle.operators.sinks import TopicSink, materialize, publish
+from riffle.plans.catalog import scaled_index
 from riffle.plans.sqlparts import LABELLED_CTE, SCALED_CTE, VALID_PLAYS_WHERE, sqdist
 from riffle.schema import FEATURES
 from riffle.sources.tables import read_catalog, read_history, table_path
@@ -55,9 +55,7 @@ def recommend_per_listener(spark: SparkSession, base: str, sink: TopicSink | Non
 
 def recommend_exhaustive_per_listener(spark: SparkSession, base: str, sink: TopicSink | None = None) -> DataFrame:
     """Per listener: a seed play, and the five nearest distinct titles of the whole catalog."""
-    index = feature_table(read_catalog(spark, base))
-    scales = fit_scales(index)
-    index = index.select("*", *scaled_columns(scales))
+    index, scales = scaled_index(spark, base, with_scales=True)
     seeds = listener_seeds(spark, base, scales)
     recs = nearest_titles(seeds, index, within_cluster=False)
     recs = materialize(
@@ -70,9 +68,7 @@ def recommend_exhaustive_per_listener(spark: SparkSession, base: str, sink: Topi
 
 def recommend_in_fixed_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Clustered per-listener recommendation with stand-in centres, so results are exact."""
-    index = feature_table(read_catalog(spark, base))
-    scales = fit_scales(index)
-    index = index.select("*", *scaled_columns(scales))
+    index, scales = scaled_index(spark, base, with_scales=True)
     centres = first_tracks_as_centres(index)
     index = label_by_centres(index, centres, label="cluster")
     seeds = label_by_centres(listener_seeds(spark, base, scales), centres, label="cluster")
@@ -141,8 +137,7 @@ def nearest_to_top_track(spark: SparkSession, base: str) -> DataFrame:
     # Map-side partial counts: the hot track costs one row per task before the shuffle.
     counts = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
     top = counts.orderBy(F.col("plays").desc(), F.col("track_id").asc()).limit(1)
-    index = feature_table(read_catalog(spark, base))
-    index = index.select("*", *scaled_columns(fit_scales(index)))
+    index = scaled_index(spark, base)
     seed = top.join(index, "track_id").select(
         F.col("track_id").alias("seed_track_id"), "plays", F.col("name").alias("key"), *VEC
     )
