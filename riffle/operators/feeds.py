@@ -39,7 +39,7 @@ def feed_sessions(entries: DataFrame, ttl_seconds: int = FEED_TTL_SECONDS) -> Da
     s = s.join(ends, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_s") == F.col("_s2"))).drop("_u", "_s2")
     s = s.withColumn(
         "entry_seq", F.row_number().over(Window.partitionBy("user_id", "_s", "key").orderBy(*ORDER))
-    )
+    ).checkpoint()
     firsts = s.where(F.col("entry_seq") == 1).select(
         F.col("user_id").alias("_u"), F.col("_s").alias("_s2"), F.col("key").alias("_k"),
         F.row_number().over(Window.partitionBy("user_id", "_s").orderBy(*ORDER)).alias("seed_seq"),
@@ -76,7 +76,7 @@ def live_feeds(entries: DataFrame, now, ttl_seconds: int = FEED_TTL_SECONDS) ->
     live = live.select(F.col("user_id").alias("_u"))
     # Only live listeners are sessionized.
     mine = entries.join(live, entries["user_id"].eqNullSafe(live["_u"]), "left_semi")
-    s = feed_sessions(mine, ttl_seconds)
+    s = feed_sessions(mine, ttl_seconds).checkpoint()
     newest = s.groupBy("user_id").agg(F.max("session_start").alias("_ns")).select(
         F.col("user_id").alias("_u"), "_ns"
     )

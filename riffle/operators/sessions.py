@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riffle import workspace
+
 
 def sessionize(
     events: DataFrame,
@@ -27,6 +29,7 @@ def sessionize(
     start: str = "session_start",
 ) -> DataFrame:
     """Add ``start``: the micros-since-epoch time of the first event of the event's session."""
+    workspace.shared_root(events.sparkSession)
     gap = F.lit(int(gap_seconds * 1_000_000))
     t = F.unix_micros(F.col(ts))
     e = events.withColumn("_t", t).withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_seconds * 1_000_000)))
@@ -36,6 +39,8 @@ def sessionize(
     e = e.withColumn("_new", prev.isNull() | (F.col("_t") - prev > gap))
     e = e.withColumn("_ls", F.sum(F.col("_new").cast("int")).over(running))
     e = e.withColumn("_lstart", F.max(F.when(F.col("_new"), F.col("_t"))).over(running))
+    # Read twice below (bucket summaries and the final join): fix it once.
+    e = e.checkpoint()
 
     b = e.groupBy(by, "_b").agg(
         F.min("_t").alias("_first"),
@@ -56,4 +61,4 @@ def sessionize(
     session = F.when((F.col("_ls") == 1) & F.col("_cont"), F.col("_fstart")).otherwise(F.col("_lstart"))
     return joined.withColumn(start, session).drop(
         "_t", "_b", "_new", "_ls", "_lstart", "_by", "_bb", "_cont", "_fstart"
-    )
+    ).checkpoint()

@@ -14,18 +14,25 @@ from riffle.operators.feeds import (
     profile_state,
     profile_updates,
 )
+from riffle import workspace
 from riffle.schema import RADAR_FIELDS
 from riffle.sources.tables import read_table
 
 
 def recommendation_feed_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Every past feed: all sessions of all listeners, entries grouped by seed title."""
-    entries = feed_entries(read_table(spark, base, "rec_feed"))
+    entries = _fixed(feed_entries(read_table(spark, base, "rec_feed")))
     return feed_sessions(entries).select(
         "user_id", "session_start", "session_end", "key", "seed_seq", "entry_seq", "name", "distance"
     )
 
 
+def _fixed(df: DataFrame) -> DataFrame:
+    """Decode a topic once: the result is read by several later steps."""
+    workspace.shared_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def _now(messages: DataFrame):
     return latest_time(messages).first()["_now"]
 
@@ -33,9 +40,10 @@ def _now(messages: DataFrame):
 def live_recommendation_feed(messages: DataFrame, now=None) -> DataFrame:
     """Entries of each live listener's current feed, as of ``now`` (default: the topic's latest time)."""
     now = now if now is not None else _now(messages)
+    entries = _fixed(feed_entries(messages))
     if now is None:
-        return feed_sessions(feed_entries(messages)).limit(0)
-    return live_feeds(feed_entries(messages), now)
+        return feed_sessions(entries).limit(0)
+    return live_feeds(entries, now)
 
 
 def serve_recommendation_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -55,7 +63,7 @@ def serve_recommendation_feed(spark: SparkSession, base: str) -> DataFrame:
 def radar_profile(messages: DataFrame, now=None, ttl_seconds: int = FEED_TTL_SECONDS) -> DataFrame:
     """Six radar axes per listener: live state values, zeros when idle or missing."""
     now = now if now is not None else _now(messages)
-    updates = profile_updates(messages)
+    updates = _fixed(profile_updates(messages))
     state = profile_state(updates)
     listeners = updates.groupBy("user_id").agg(F.max("timestamp").alias("_last"))
     axes = F.array(*[F.struct(F.lit(i + 1).alias("axis"), F.lit(f).alias("field")) for i, f in enumerate(RADAR_FIELDS)])
