@@ -16,7 +16,10 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder of this session, set up on first use in local mode."""
     sc = spark.sparkContext
-    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured and not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    root = configured or sc.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
