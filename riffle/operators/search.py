@@ -8,12 +8,15 @@ Plan shape, for any number of seeds:
 
 1. Distinct searches are deduplicated (listeners seeded by the same track
    share one search) and checkpointed; their count picks the join strategy.
-2. The index is split into S slices by a hash of the track id.  Each search is
-   replicated once per slice and equi-joined on (cluster, slice): broadcast
-   when searches x S rows are few, a shuffled join otherwise.  No pair is
-   ever shuffled: each slice's task keeps its own k best distinct titles per
+2. The index is split into S slices by a hash of the track id.  When the
+   searches are few they are broadcast: a clustered search joins its
+   cluster's tracks in every slice, an exhaustive one is copied once per
+   slice and joined on the slice.  Otherwise searches are copied per slice
+   and both sides are shuffled on (cluster, slice).  No pair is ever
+   shuffled: each slice's task keeps its own k best distinct titles per
    search (exact, since a title in the global top k is in the top k of the
-   slice holding its nearest track).
+   slice holding its nearest track); on the broadcast path pairs beyond an
+   exact per-slice bound are dropped before ranking.
 3. At most k x S rows per search are shuffled to merge slices and rank.
 """
 
@@ -122,21 +125,32 @@ def nearest_titles(
     searches = seeds.select("_sid", "_sid2", *ident).dropDuplicates(["_sid", "_sid2"])
     n_searches = searches.count()
 
-    q = searches.select(
+    seed_cols = [
         "_sid",
         "_sid2",
         F.col("key").alias("_key"),
         *[F.col(c).alias("_q" + c) for c in [*part, *VEC]],
-        F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("_qslice"),
-    )
+    ]
     idx = index.select(
         "name", *VEC, *part,
         F.pmod(F.xxhash64("track_id"), F.lit(n_slices)).cast("int").alias("_slice"),
     )
-    cond = idx["_slice"] == q["_qslice"]
-    for c in part:
-        cond = cond & (idx[c] == q["_q" + c])
-    if n_searches * n_slices <= max_broadcast_rows:
+    # A clustered search meets its cluster on the cluster id alone; an
+    # exhaustive one is copied once per slice so that every pair still comes
+    # from an equi-join.
+    copies = 1 if within_cluster else n_slices
+    broadcast = n_searches * copies <= max_broadcast_rows
+    if broadcast and within_cluster:
+        q = searches.select(*seed_cols)
+        cond = idx["cluster"] == q["_qcluster"]
+    else:
+        q = searches.select(*seed_cols, F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("_qslice"))
+        cond = idx["_slice"] == q["_qslice"]
+        for c in part:
+            cond = cond & (idx[c] == q["_q" + c])
+    if broadcast:
+        # The index is split by slice once; each slice task pairs its tracks
+        # with the broadcast searches and keeps its own best titles.
         pairs = idx.repartition(n_slices, "_slice").join(F.broadcast(q), cond)
         local_keys = ["_sid", "_sid2", "_slice"]
     else:
@@ -146,7 +160,7 @@ def nearest_titles(
         pairs = pairs.where(F.coalesce(F.col("name") != F.col("_key"), F.lit(True)))
     dist = quantized_distance([F.col(c) for c in VEC], [F.col("_q" + c) for c in VEC])
     pairs = pairs.select(*local_keys, "name", dist.alias("distance"))
-    if n_searches * n_slices <= max_broadcast_rows:
+    if broadcast:
         pairs = prune_to_bound(pairs, local_keys, k)
 
     by_title = pairs.groupBy(*local_keys, "name").agg(F.min("distance").alias("distance"))
