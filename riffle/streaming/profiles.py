@@ -17,12 +17,17 @@ from riffle.streaming.plays import play_fields
 WINDOW = "10 seconds"
 
 
-def window_profiles(messages: DataFrame, by_listener: bool = False) -> DataFrame:
+def window_profiles(messages: DataFrame, by_listener: bool = False, late_limit: str | None = None) -> DataFrame:
     """Streaming means per epoch-aligned window of broker time (and listener).
 
-    No watermark: a late message still updates its own window, and the
-    update-mode output republishes that window.
+    By default there is no watermark: a late message still updates its own
+    window, and the update-mode output republishes that window; the state
+    keeps one small row per window.  ``late_limit`` (for example
+    ``"1 day"``) sets a watermark instead, so windows older than that are
+    dropped from the state and messages later than that are ignored.
     """
+    if late_limit:
+        messages = messages.withWatermark("timestamp", late_limit)
     plays = play_fields(messages).where("_valid")
     keys = [F.window("timestamp", WINDOW).alias("w")]
     if by_listener:
@@ -33,10 +38,10 @@ def window_profiles(messages: DataFrame, by_listener: bool = False) -> DataFrame
 
 def start_profiles(
     spark: SparkSession, source: TopicSource, results: str, topic: TopicSink, checkpoint: str,
-    by_listener: bool = False, trigger=None,
+    by_listener: bool = False, trigger=None, late_limit: str | None = None,
 ):
     listener = ["user_id"] if by_listener else []
-    agg = window_profiles(read_stream(spark, source), by_listener)
+    agg = window_profiles(read_stream(spark, source), by_listener, late_limit)
 
     def write(df: DataFrame, batch_id: int) -> None:
         out = df.select(F.col("w.start").alias("window_start"), *listener, F.lit(0.0).alias("index"), *FEATURES)

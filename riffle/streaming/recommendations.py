@@ -42,7 +42,13 @@ TIMINGS = T.StructType(
 )
 
 
-def window_seeds(messages: DataFrame, scales, by_listener: bool) -> DataFrame:
+def window_seeds(messages: DataFrame, scales, by_listener: bool, late_limit: str | None = None) -> DataFrame:
+    """The current seed of every window (and listener): the play with the smallest hash token.
+
+    ``late_limit`` sets a watermark that bounds the state, as for the window profiles.
+    """
+    if late_limit:
+        messages = messages.withWatermark("timestamp", late_limit)
     plays = scorable(play_fields(messages))
     keys = [F.window("timestamp", WINDOW).alias("w")]
     if by_listener:
@@ -66,6 +72,7 @@ def start_recommender(
     clustered: bool = True,
     by_listener: bool = False,
     trigger=None,
+    late_limit: str | None = None,
 ):
     """Start the recommender.  ``index``: the clustered index (track_id, name, s0..s8, prediction)."""
     listener = ["user_id"] if by_listener else []
@@ -107,7 +114,7 @@ def start_recommender(
         row = [(strategy, float(batch_id), float(seconds), None)]
         write_batch(spark.createDataFrame(row, TIMINGS), timings, batch_id)
 
-    agg = window_seeds(read_stream(spark, source), model.scales, by_listener)
+    agg = window_seeds(read_stream(spark, source), model.scales, by_listener, late_limit)
     return (
         agg.writeStream.outputMode("update").foreachBatch(timed(recommend, record))
         .option("checkpointLocation", checkpoint)

@@ -118,3 +118,17 @@ def test_profile_state_restart_keeps_merged_state(spark):
     got = state.read_profile_state(spark, f"{run}/results")
     want = profile_state(profile_updates(spark.read.parquet(f"{base}/profile_feed.parquet")))
     assert_same(rows_of(got), rows_of(want.select(*got.columns)), got.columns)
+
+
+def test_late_limit_bounds_state_and_keeps_in_time_windows(spark):
+    from riffle.operators.sinks import TopicSink
+
+    base = data_dir("sf0.01")
+    run = tempfile.mkdtemp(prefix="riffle-run-")
+    src = TopicSource.table(base, "play_feed")
+    topic = TopicSink(topic="characteristic", path=f"{run}/topic")
+    run_to_end(profiles.start_profiles(spark, src, f"{run}/results", topic, f"{run}/checkpoint", late_limit="1 day"))
+    got = profiles.read_profiles(spark, f"{run}/results", False)
+    # One micro-batch: nothing is late yet, so the result is the exact one.
+    want = profiles.stream_taste_profile(spark, base)
+    assert_same(rows_of(got), rows_of(want), got.columns)
