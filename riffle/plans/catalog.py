@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riffle.operators import catalog as cat
 from riffle.operators.centres import first_tracks_as_centres, inertia, label_by_centres, silhouette
 from riffle.operators.scaling import VEC, as_array, fit_scales, scaled_columns
-from riffle.plans.sqlparts import INDEX_CTE, LABELLED_CTE, SCALED_CTE
+from riffle.plans.sqlparts import INDEX_CTE, LABELLED_CTE, SCALED_CTE, sqdist
 from riffle.schema import FEATURES
 from riffle.sources.tables import read_catalog, read_table
 
@@ -145,6 +145,26 @@ def silhouette_for_labels(spark: SparkSession, base: str) -> DataFrame:
     return silhouette(_labelled(spark, base))
 
 
+SILHOUETTE_FOR_LABELS_SQL = f"""
+WITH {LABELLED_CTE.strip()},
+lab AS (SELECT l.label, x.* FROM scaled x JOIN labelled l USING (track_id)),
+per_label AS (
+  SELECT a.track_id, a.label AS la, b.label AS lb, sum({sqdist("a", "b")}) AS s, count(*) AS n
+  FROM lab a JOIN lab b ON a.track_id <> b.track_id GROUP BY ALL
+),
+ab AS (
+  SELECT x.track_id,
+         max(CASE WHEN p.la = p.lb THEN p.s / p.n END) AS a,
+         min(CASE WHEN p.la <> p.lb THEN p.s / p.n END) AS b
+  FROM lab x LEFT JOIN per_label p USING (track_id) GROUP BY x.track_id
+)
+SELECT count(*) AS tracks, CAST((SELECT count(DISTINCT label) FROM lab) AS INTEGER) AS clusters,
+       avg(CASE WHEN a IS NULL OR b IS NULL THEN 0.0 WHEN a = 0 AND b = 0 THEN 0.0
+                ELSE (b - a) / greatest(a, b) END) AS silhouette
+FROM ab
+"""
+
+
 def cluster_preview(spark: SparkSession, base: str) -> DataFrame:
     """Five tracks per stand-in cluster: the smallest track ids, ranked 1-5."""
     from pyspark.sql import Window

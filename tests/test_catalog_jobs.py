@@ -13,6 +13,7 @@ JOBS = [
     ("assign_nearest_centroid", catalog.ASSIGN_NEAREST_CENTROID_SQL),
     ("inertia_for_centroids", catalog.INERTIA_FOR_CENTROIDS_SQL),
     ("cluster_preview", catalog.CLUSTER_PREVIEW_SQL),
+    ("silhouette_for_labels", catalog.SILHOUETTE_FOR_LABELS_SQL),
 ]
 
 
