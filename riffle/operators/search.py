@@ -8,14 +8,14 @@ Plan shape, for any number of seeds:
 
 1. Distinct searches are deduplicated (listeners seeded by the same track
    share one search) and checkpointed; their count picks the join strategy.
-2. The index is split into S slices by a hash of the track id.  When the
-   searches are few they are broadcast: a clustered search joins its
-   cluster's tracks in every slice, an exhaustive one is copied once per
-   slice and joined on the slice.  Otherwise searches are copied per slice
-   and both sides are shuffled on (cluster, slice).  No pair is ever
-   shuffled: each slice's task keeps its own k best distinct titles per
-   search (exact, since a title in the global top k is in the top k of the
-   slice holding its nearest track); on the broadcast path pairs beyond an
+2. The index is split into S slices by a hash of the track id.  Clustered
+   searches are broadcast, in blocks of a bounded size, and meet their
+   cluster's tracks in every slice.  Exhaustive searches are copied once per
+   slice and joined on the slice: broadcast when the copies are few,
+   otherwise both sides are shuffled on the slice.  Pairs never leave their
+   slice's task: each keeps its own k best distinct titles per search
+   (exact, since a title in the global top k is in the top k of the slice
+   holding its nearest track).  On the broadcast paths, pairs beyond an
    exact per-slice bound are dropped before ranking.
 3. At most k x S rows per search are shuffled to merge slices and rank.
 """
@@ -23,6 +23,7 @@ Plan shape, for any number of seeds:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,8 @@ from riffle import workspace
 from riffle.functions.vector import quantized_distance
 from riffle.operators.scaling import VEC
 
-MAX_BROADCAST_ROWS = 1_000_000
+# Searches (or search copies) broadcast at once: about 100 bytes each, so at most ~20 MB.
+MAX_BROADCAST_ROWS = 200_000
 
 
 def seed_token(identity: Sequence[Column], salt: str = "seed") -> Column:
@@ -135,39 +137,48 @@ def nearest_titles(
         "name", *VEC, *part,
         F.pmod(F.xxhash64("track_id"), F.lit(n_slices)).cast("int").alias("_slice"),
     )
-    # A clustered search meets its cluster on the cluster id alone; an
-    # exhaustive one is copied once per slice so that every pair still comes
-    # from an equi-join.
-    copies = 1 if within_cluster else n_slices
-    broadcast = n_searches * copies <= max_broadcast_rows
-    if broadcast and within_cluster:
-        q = searches.select(*seed_cols)
-        cond = idx["cluster"] == q["_qcluster"]
+    order = [F.col("distance").asc(), F.col("name").asc_nulls_last()]
+
+    def slice_best(pairs: DataFrame, local_keys: list[str], prune: bool) -> DataFrame:
+        """Each slice's k best titles per search: pairs never leave their slice's task."""
+        if exclude_key:
+            pairs = pairs.where(F.coalesce(F.col("name") != F.col("_key"), F.lit(True)))
+        dist = quantized_distance([F.col(c) for c in VEC], [F.col("_q" + c) for c in VEC])
+        pairs = pairs.select(*local_keys, "name", dist.alias("distance"))
+        if prune:
+            pairs = prune_to_bound(pairs, local_keys, k)
+        by_title = pairs.groupBy(*local_keys, "name").agg(F.min("distance").alias("distance"))
+        ranked = by_title.withColumn(
+            "_r", F.row_number().over(Window.partitionBy(*local_keys).orderBy(*order))
+        )
+        return ranked.where(F.col("_r") <= k).select("_sid", "_sid2", "name", "distance")
+
+    if within_cluster:
+        # Broadcast the searches, in blocks of at most max_broadcast_rows, over
+        # the index split by slice (checkpointed once when there are several
+        # blocks, so every block reads the same split without a new shuffle).
+        blocks = max(1, -(-n_searches // max(1, max_broadcast_rows)))
+        split = idx.repartition(n_slices, "_slice")
+        if blocks > 1:
+            split = split.checkpoint()
+        parts = []
+        for b in range(blocks):
+            q = searches if blocks == 1 else searches.where(F.pmod(F.col("_sid"), F.lit(blocks)) == b)
+            q = q.select(*seed_cols)
+            pairs = split.join(F.broadcast(q), split["cluster"] == q["_qcluster"])
+            parts.append(slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True))
+        local = reduce(DataFrame.unionByName, parts)
     else:
+        # Exhaustive: every search meets every track, copied once per slice so
+        # that each pair comes from an equi-join on the slice.
         q = searches.select(*seed_cols, F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("_qslice"))
-        cond = idx["_slice"] == q["_qslice"]
-        for c in part:
-            cond = cond & (idx[c] == q["_q" + c])
-    if broadcast:
-        # The index is split by slice once; each slice task pairs its tracks
-        # with the broadcast searches and keeps its own best titles.
-        pairs = idx.repartition(n_slices, "_slice").join(F.broadcast(q), cond)
-        local_keys = ["_sid", "_sid2", "_slice"]
-    else:
-        pairs = idx.join(q, cond)
-        local_keys = ["_sid", "_sid2", *part, "_slice"]
-    if exclude_key:
-        pairs = pairs.where(F.coalesce(F.col("name") != F.col("_key"), F.lit(True)))
-    dist = quantized_distance([F.col(c) for c in VEC], [F.col("_q" + c) for c in VEC])
-    pairs = pairs.select(*local_keys, "name", dist.alias("distance"))
-    if broadcast:
-        pairs = prune_to_bound(pairs, local_keys, k)
-
-    by_title = pairs.groupBy(*local_keys, "name").agg(F.min("distance").alias("distance"))
-    order = [F.col("distance").asc(), F.col("name").asc_nulls_last()]
-    local = by_title.withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*local_keys).orderBy(*order))
-    ).where(F.col("_r") <= k)
+        if n_searches * n_slices <= max_broadcast_rows:
+            pairs = idx.repartition(n_slices, "_slice").join(F.broadcast(q), idx["_slice"] == q["_qslice"])
+            local = slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True)
+        else:
+            pairs = idx.join(q, idx["_slice"] == q["_qslice"])
+            local = slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=False)
+
     merged = local.groupBy("_sid", "_sid2", "name").agg(F.min("distance").alias("distance"))
     top = merged.withColumn(
         "rank", F.row_number().over(Window.partitionBy("_sid", "_sid2").orderBy(*order))

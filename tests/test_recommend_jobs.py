@@ -140,3 +140,21 @@ def test_sweep_reports_each_k(spark):
     out = clustering.cluster_count_sweep(spark, data_dir("sf0.001"), ks=range(2, 5)).collect()
     assert [r["k"] for r in out] == [2, 3, 4]
     assert all(-1 <= r["silhouette"] <= 1 and r["inertia"] >= 0 for r in out)
+
+
+def test_blocked_broadcast_equals_single_block(spark):
+    base = data_dir("sf0.01")
+    from riffle.operators import search
+
+    index, scales = recommend.scaled_index(spark, base, with_scales=True)
+    from riffle.operators.centres import first_tracks_as_centres, label_by_centres
+
+    centres = first_tracks_as_centres(index)
+    index = label_by_centres(index, centres, label="cluster")
+    seeds = label_by_centres(recommend.listener_seeds(spark, base, scales), centres, label="cluster")
+    one = search.nearest_titles(seeds, index)
+    many = search.nearest_titles(seeds, index, max_broadcast_rows=7)
+    cols = ["user_id", "rank", "name", "distance"]
+    a = sorted(map(tuple, one.select(*cols).collect()), key=repr)
+    b = sorted(map(tuple, many.select(*cols).collect()), key=repr)
+    assert a == b and len(a) > 0
