@@ -107,12 +107,15 @@ def nearest_titles(
     exclude_key: bool = True,
     slices: int | None = None,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    seeds_fixed: bool = False,
 ) -> DataFrame:
     """Top-k distinct titles per seed row.
 
     seeds: any columns plus ``key`` (the seed title), s0..s8 and, when
     ``within_cluster``, ``cluster``.  index: ``track_id``, ``name``, s0..s8 and
     ``cluster``.  Returns the seed columns plus ``rank``, ``name``, ``distance``.
+    ``seeds_fixed`` says the seeds are already materialized and deterministic
+    (a persisted micro-batch), so they are not checkpointed again.
     """
     spark = seeds.sparkSession
     workspace.shared_root(spark)
@@ -123,7 +126,9 @@ def nearest_titles(
     # get a compact id.  Both are read again below instead of recomputed.
     sig = F.sha2(F.to_json(F.struct(*ident)), 256)
     # A search is identified by 120 bits of the sha-256 of its key, cluster and vector.
-    seeds = seeds.withColumn("_sid", _hex_long(sig, 1)).withColumn("_sid2", _hex_long(sig, 16)).checkpoint()
+    seeds = seeds.withColumn("_sid", _hex_long(sig, 1)).withColumn("_sid2", _hex_long(sig, 16))
+    if not seeds_fixed:
+        seeds = seeds.checkpoint()
     searches = seeds.select("_sid", "_sid2", *ident).dropDuplicates(["_sid", "_sid2"])
     n_searches = searches.count()
 

@@ -96,9 +96,9 @@ def start_recommender(
             return 0
         if clustered:
             seeds = model.assign(seeds, label="cluster", centroid=None)
-            recs = nearest_titles(seeds, idx, within_cluster=True)
+            recs = nearest_titles(seeds, idx, within_cluster=True, seeds_fixed=True)
         else:
-            recs = nearest_titles(seeds, idx.drop("cluster"), within_cluster=False).withColumn(
+            recs = nearest_titles(seeds, idx.drop("cluster"), within_cluster=False, seeds_fixed=True).withColumn(
                 "cluster", F.lit(None).cast("int"))
         out = recs.select("window_start", *listener, "seed_track_id", "key", "cluster", "rank", "name", "distance")
         write_batch(out, results, batch_id)
