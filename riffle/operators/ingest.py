@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from riffle.functions import json as J
 from riffle.operators.catalog import latest_per_key
 from riffle.operators.messages import decoded
-from riffle.schema import AUDIO_FEATURES, FEATURES, TRACK, TRACK_MESSAGE
+from riffle.schema import AUDIO_FEATURES, TRACK, TRACK_MESSAGE
 
 CATALOG_COLUMNS = [f.name for f in TRACK.fields] + ["audio_features"]
 

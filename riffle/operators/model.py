@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle import workspace
-from riffle.functions.vector import all_finite, centre_array, nearest_centre
+from riffle.functions.vector import all_finite, nearest_centre
 from riffle.operators.scaling import VEC, as_array, fit_scales, scaled_columns
 from riffle.schema import FEATURES
 

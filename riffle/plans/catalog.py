@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riffle.operators import catalog as cat
 from riffle.operators.centres import first_tracks_as_centres, inertia, label_by_centres, silhouette
-from riffle.operators.scaling import VEC, as_array, fit_scales, scaled_columns
+from riffle.operators.scaling import as_array, fit_scales, scaled_columns
 from riffle.plans.sqlparts import INDEX_CTE, LABELLED_CTE, SCALED_CTE, sqdist
 from riffle.schema import FEATURES
 from riffle.sources.tables import read_catalog, read_table

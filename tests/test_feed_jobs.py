@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from riffle.operators.sessions import sessionize
 from riffle.plans import feeds

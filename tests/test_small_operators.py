@@ -57,3 +57,29 @@ def test_pick_one_is_reproducible_and_per_group(spark):
     a = {r["g"]: r["i"] for r in pick_one(df, ["g"], [F.col("i")]).collect()}
     b = {r["g"]: r["i"] for r in pick_one(df.repartition(5), ["g"], [F.col("i")]).collect()}
     assert a == b and set(a) == {0, 1, 2, None}
+
+
+def test_catalog_from_json_and_inferred_json(spark, tmp_path):
+    from riffle.operators.catalog import feature_table
+    from riffle.sources.tables import infer_json, read_catalog_from
+    from tests.conftest import data_dir
+
+    src = spark.read.parquet(f"{data_dir('sf0.001')}/track_catalog.parquet")
+    path = str(tmp_path / "catalog_json")
+    src.write.json(path)
+    back = spark.read.schema(src.schema).json(path)
+    assert feature_table(back).count() == feature_table(src).count()
+    assert read_catalog_from(spark, "json", {"path": path}, schema=src.schema).count() == src.count()
+    assert infer_json(spark, path).count() == src.count()
+
+
+def test_tap_memory_sink(spark, tmp_path):
+    from riffle.streaming.io import TopicSource, read_stream, tap
+    from tests.conftest import data_dir
+
+    stream = read_stream(spark, TopicSource.table(data_dir("sf0.001"), "rec_feed"))
+    q = tap(stream.selectExpr("CAST(value AS STRING) AS body"), "memory", name="rec_tap",
+            checkpoint=str(tmp_path / "ck"))
+    q.processAllAvailable()
+    q.stop()
+    assert spark.sql("SELECT count(*) AS n FROM rec_tap").first()["n"] > 0
