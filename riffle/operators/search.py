@@ -8,15 +8,14 @@ Plan shape, for any number of seeds:
 
 1. Distinct searches are deduplicated (listeners seeded by the same track
    share one search) and checkpointed; their count picks the join strategy.
-2. The index is split into S slices by a hash of the track id.  Clustered
-   searches are broadcast, in blocks of a bounded size, and meet their
-   cluster's tracks in every slice.  Exhaustive searches are copied once per
-   slice and joined on the slice: broadcast when the copies are few,
-   otherwise both sides are shuffled on the slice.  Pairs never leave their
-   slice's task: each keeps its own k best distinct titles per search
-   (exact, since a title in the global top k is in the top k of the slice
-   holding its nearest track).  On the broadcast paths, pairs beyond an
-   exact per-slice bound are dropped before ranking.
+2. The index is split into S slices by a hash of the track id.  Searches
+   are broadcast in blocks of a bounded size over that split: a clustered
+   search meets its cluster's tracks, an exhaustive one (every track, by
+   definition) is copied to a two-valued slice group and equi-joined on it.
+   Pairs never leave their slice's task: each keeps its own k best distinct
+   titles per search (exact, since a title in the global top k is in the
+   top k of the slice holding its nearest track), after dropping pairs
+   beyond an exact per-slice bound.
 3. At most k x S rows per search are shuffled to merge slices and rank.
 """
 
@@ -34,6 +33,8 @@ from riffle.operators.scaling import VEC
 
 # Searches (or search copies) broadcast at once: about 100 bytes each, so at most ~20 MB.
 MAX_BROADCAST_ROWS = 200_000
+# An exhaustive search is copied to this many slice groups (the equi-join key).
+EXHAUSTIVE_GROUPS = 2
 
 
 def seed_token(identity: Sequence[Column], salt: str = "seed") -> Column:
@@ -158,31 +159,31 @@ def nearest_titles(
         )
         return ranked.where(F.col("_r") <= k).select("_sid", "_sid2", "name", "distance")
 
-    if within_cluster:
-        # Broadcast the searches, in blocks of at most max_broadcast_rows, over
-        # the index split by slice (checkpointed once when there are several
-        # blocks, so every block reads the same split without a new shuffle).
-        blocks = max(1, -(-n_searches // max(1, max_broadcast_rows)))
-        split = idx.repartition(n_slices, "_slice")
-        if blocks > 1:
-            split = split.checkpoint()
-        parts = []
-        for b in range(blocks):
-            q = searches if blocks == 1 else searches.where(F.pmod(F.col("_sid"), F.lit(blocks)) == b)
+    # Searches are broadcast in blocks of at most max_broadcast_rows rows over
+    # the index split by slice (checkpointed once when there are several
+    # blocks, so every block reads the same split without a new shuffle).
+    # A clustered search meets its cluster's tracks.  An exhaustive search
+    # meets every track by definition; it is copied to both halves of a
+    # two-valued slice group and equi-joined on that group.
+    copies = 1 if within_cluster else EXHAUSTIVE_GROUPS
+    blocks = max(1, -(-(n_searches * copies) // max(1, max_broadcast_rows)))
+    split = idx.withColumn("_group", F.pmod(F.col("_slice"), F.lit(EXHAUSTIVE_GROUPS))).repartition(
+        n_slices, "_slice"
+    )
+    if blocks > 1:
+        split = split.checkpoint()
+    parts = []
+    for b in range(blocks):
+        q = searches if blocks == 1 else searches.where(F.pmod(F.col("_sid"), F.lit(blocks)) == b)
+        if within_cluster:
             q = q.select(*seed_cols)
-            pairs = split.join(F.broadcast(q), split["cluster"] == q["_qcluster"])
-            parts.append(slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True))
-        local = reduce(DataFrame.unionByName, parts)
-    else:
-        # Exhaustive: every search meets every track, copied once per slice so
-        # that each pair comes from an equi-join on the slice.
-        q = searches.select(*seed_cols, F.explode(F.sequence(F.lit(0), F.lit(n_slices - 1))).alias("_qslice"))
-        if n_searches * n_slices <= max_broadcast_rows:
-            pairs = idx.repartition(n_slices, "_slice").join(F.broadcast(q), idx["_slice"] == q["_qslice"])
-            local = slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True)
+            cond = split["cluster"] == q["_qcluster"]
         else:
-            pairs = idx.join(q, idx["_slice"] == q["_qslice"])
-            local = slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=False)
+            q = q.select(*seed_cols, F.explode(F.sequence(F.lit(0), F.lit(EXHAUSTIVE_GROUPS - 1))).alias("_qgroup"))
+            cond = split["_group"] == q["_qgroup"]
+        pairs = split.join(F.broadcast(q), cond)
+        parts.append(slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True))
+    local = reduce(DataFrame.unionByName, parts)
 
     merged = local.groupBy("_sid", "_sid2", "name").agg(F.min("distance").alias("distance"))
     top = merged.withColumn(

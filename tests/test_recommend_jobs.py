@@ -158,3 +158,20 @@ def test_blocked_broadcast_equals_single_block(spark):
     a = sorted(map(tuple, one.select(*cols).collect()), key=repr)
     b = sorted(map(tuple, many.select(*cols).collect()), key=repr)
     assert a == b and len(a) > 0
+
+
+def test_blocked_exhaustive_equals_single_block(spark):
+    from riffle.operators import search
+
+    base = data_dir("sf0.01")
+    index, scales = recommend.scaled_index(spark, base, with_scales=True)
+    seeds = recommend.listener_seeds(spark, base, scales)
+    one = search.nearest_titles(seeds, index, within_cluster=False)
+    many = search.nearest_titles(seeds, index, within_cluster=False, max_broadcast_rows=40)
+    cols = ["user_id", "rank", "name", "distance"]
+    a = sorted(map(tuple, one.select(*cols).collect()), key=repr)
+    b = sorted(map(tuple, many.select(*cols).collect()), key=repr)
+    assert a == b and len(a) > 0
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    assert "Python" not in plan
