@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,21 +70,52 @@ def latest_time(messages: DataFrame) -> DataFrame:
     return messages.agg(F.max("timestamp").alias("_now"))
 
 
-def live_feeds(entries: DataFrame, now, ttl_seconds: int = FEED_TTL_SECONDS) -> DataFrame:
-    """Entries of each live listener's last session; a listener is live when its
-    last entry is at most ``ttl_seconds`` older than ``now`` (a timestamp)."""
-    last = entries.groupBy("user_id").agg(F.max("timestamp").alias("_last"))
-    live = last.where(F.col("_last") >= F.lit(now) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS"))
-    live = live.select(F.col("user_id").alias("_u"))
-    # Only live listeners are sessionized.
-    mine = entries.join(live, entries["user_id"].eqNullSafe(live["_u"]), "left_semi")
-    s = feed_sessions(mine, ttl_seconds).checkpoint()
-    newest = s.groupBy("user_id").agg(F.max("session_start").alias("_ns")).select(
-        F.col("user_id").alias("_u"), "_ns"
-    )
-    return s.join(
-        newest, s["user_id"].eqNullSafe(newest["_u"]) & (s["session_start"] == newest["_ns"]), "left_semi"
-    )
+def live_feeds(
+    entries: DataFrame, now, ttl_seconds: int = FEED_TTL_SECONDS, lookback_seconds: int = 3600
+) -> DataFrame:
+    """Entries of each live listener's last session, as of ``now`` (a timestamp).
+
+    A listener is live when its last entry is at most ``ttl_seconds`` before
+    ``now``.  Only a recent window of entries is sessionized, starting with
+    ``lookback_seconds`` and doubling for listeners whose last session might
+    reach further back.  A listener is settled once its newest session in
+    the window starts more than ``ttl_seconds`` after the window's start (no
+    earlier entry could join it), or the window holds its first entry.  Old
+    history is only scanned through a filter on time.
+    """
+    ttl = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    live = entries.where(F.col("timestamp") >= F.lit(now) - ttl).select("user_id").distinct()
+    firsts = entries.join(live.select(F.col("user_id").alias("_u")), entries["user_id"].eqNullSafe(F.col("_u")),
+                          "left_semi").groupBy("user_id").agg(F.min("timestamp").alias("_first"))
+    pending = firsts.select(F.col("user_id").alias("_u"), "_first").checkpoint()
+    done = []
+    span = int(lookback_seconds)
+    while pending.count() > 0:
+        since = F.lit(now) - F.expr(f"INTERVAL {span} SECONDS")
+        window = entries.where(F.col("timestamp") >= since).join(
+            pending, entries["user_id"].eqNullSafe(pending["_u"]), "left_semi"
+        )
+        s = feed_sessions(window, ttl_seconds)
+        newest = s.groupBy("user_id").agg(F.max("session_start").alias("_ns"))
+        # A pending listener without entries in this window stays pending.
+        newest = pending.join(newest, pending["_u"].eqNullSafe(newest["user_id"]), "left").select(
+            "_u",
+            "_ns",
+            (F.col("_ns").isNotNull() & ((F.col("_ns") - ttl > since) | (F.col("_first") >= since))).alias(
+                "_settled"
+            ),
+            "_first",
+        ).checkpoint()
+        settled = newest.where("_settled")
+        done.append(
+            s.join(settled, s["user_id"].eqNullSafe(settled["_u"]) & (s["session_start"] == settled["_ns"]),
+                   "left_semi")
+        )
+        pending = newest.where(~F.col("_settled")).select("_u", "_first").checkpoint()
+        span *= 2
+    if not done:
+        return feed_sessions(entries.limit(0), ttl_seconds)
+    return reduce(DataFrame.unionByName, done)
 
 
 def profile_updates(messages: DataFrame, fields=FEATURES) -> DataFrame:

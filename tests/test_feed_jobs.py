@@ -55,3 +55,16 @@ def test_sessions_span_buckets_and_split_on_gaps_over_the_limit(spark):
 
     assert [got[i] for i in range(8)] == [us(0)] * 3 + [us(1801)] * 2 + [us(9000)] * 2 + [us(10201)]
     assert got[100] == us(0) and got[101] == us(601)
+
+
+def test_live_feed_lookback_rounds_agree(spark):
+    from riffle.operators.feeds import feed_entries, latest_time, live_feeds
+
+    base = data_dir("odd")
+    messages = spark.read.parquet(f"{base}/rec_feed.parquet")
+    now = latest_time(messages).first()["_now"]
+    entries = feed_entries(messages).checkpoint()
+    cols = ["user_id", "key", "seed_seq", "entry_seq", "name", "distance"]
+    wide = sorted(map(tuple, live_feeds(entries, now, lookback_seconds=10**9).select(*cols).collect()), key=repr)
+    narrow = sorted(map(tuple, live_feeds(entries, now, lookback_seconds=1).select(*cols).collect()), key=repr)
+    assert wide == narrow and wide
