@@ -80,6 +80,12 @@ def start_recommender(
     strategy = "cluster" if clustered else "exhaustive"
 
     def recommend(df: DataFrame, batch_id: int) -> int:
+        # Filters inferred from the search's joins would repeat the seeds'
+        # parse-and-scale expressions many times over, so planning and code
+        # generation cost far more than the search itself.  Inference never
+        # changes a result; it is turned off on the stream's own session
+        # (a clone made for this query), never on the caller's.
+        df.sparkSession.conf.set("spark.sql.constraintPropagation.enabled", "false")
         df.persist()
         try:
             return recommend_batch(df, batch_id)
