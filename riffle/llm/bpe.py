@@ -14,9 +14,12 @@ import json
 import os
 import re
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 
 import ahocorasick
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -163,48 +166,73 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encode_and_decode(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Encodes every whole text and decodes it again: ``ids`` as decimals joined by spaces, and ``decoded``.
+def encode(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The BPE ``ids`` of every whole text and their count, ``n_tokens``.
 
-    Null and empty texts give no ids and an empty decoded text. Repeated rows
-    and null ids give a row each; other columns are left out.
+    Null and empty texts give no ids. Repeated rows and null ids give a row each;
+    other columns are left out.
     """
-    return _coded(docs, tokenizer, [id], text, "n_tokens long, ids string, decoded string", lambda ids, decoded: [ids, decoded])
+    definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
+    def start():
+        cache = id_cache(definition.value)
 
-def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``encode_and_decode`` with SHA-256 digests in place of the two long columns."""
+        def compute(texts: list[bytes]) -> list:
+            coded = [b"".join(map(cache.__getitem__, t.split())) for t in texts]
+            counts = [len(c) // 4 for c in coded]
+            offsets = pa.array(np.cumsum([0, *counts]), pa.int32())
+            return [counts, pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(coded), "<i4")))]
+
+        return compute
+
+    return map_texts(docs, text, [id], "n_tokens long, ids array<int>", start)
 
-    def digests(*columns: list[bytes]) -> list:
-        return [[hashlib.sha256(t).hexdigest() for t in c] for c in columns]
 
-    return _coded(docs, tokenizer, [id], text, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+def decode(encoded: DataFrame, tokenizer: str | None = None, id: str = "doc_id") -> DataFrame:
+    """The ``text`` that the ``ids`` of ``encode`` stand for: their tokens, joined by spaces. Null counts as no ids."""
+    spark = encoded.sparkSession
+    vocabulary = json.loads(read_definition(tokenizer or default_tokenizer()))
+    names = {i: t for t, i in vocabulary["model"]["vocab"].items()} | {t["id"]: t["content"] for t in vocabulary["added_tokens"]}
+    table = spark.sparkContext.broadcast(names)  # one entry per token of the vocabulary
+    schema = f"{id} {encoded.schema[id].dataType.simpleString()}, text string"
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [" ".join(map(table.value.__getitem__, ids.as_py() or ())) for ids in batch["ids"]]
+            yield pa.RecordBatch.from_arrays([batch[id], pa.array(texts, pa.string())], names=[id, "text"])
 
-def _coded(docs: DataFrame, tokenizer: str | None, keep: list[str], text: str, fields: str, finish) -> DataFrame:
+    return encoded.select(id, "ids").mapInArrow(run, schema)
+
+
+def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Encodes and decodes every whole text, and returns SHA-256 digests of the ids and of the decoded text.
+
+    The ids are written as decimals joined by spaces. Odd rows fare as in ``encode``.
+    """
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
     def start():
-        encode = encoder(definition.value).encode_word
+        words = encoder(definition.value).encode_word
 
         def both(word: bytes) -> tuple[bytes, bytes]:
-            ids, names = encode(word)
+            ids, names = words(word)
             return b"".join(b" %d" % i for i in ids), "".join(f" {n}" for n in names).encode()
 
         cache = shared_cache("both", definition.value, both)
 
         def compute(texts: list[bytes]) -> list:
-            ids, decoded = [], []
+            counts, ids, decoded = [], [], []
             for t in texts:
                 coded = [cache[w] for w in t.split()]
-                ids.append(b"".join([c[0] for c in coded]))
-                decoded.append(b"".join([c[1] for c in coded])[1:])
-            counts = [i.count(b" ") for i in ids]
-            return [counts, *finish([i[1:] for i in ids], decoded)]
+                numbers = b"".join([c[0] for c in coded])
+                counts.append(numbers.count(b" "))
+                ids.append(hashlib.sha256(numbers[1:]).hexdigest())
+                decoded.append(hashlib.sha256(b"".join([c[1] for c in coded])[1:]).hexdigest())
+            return [counts, ids, decoded]
 
         return compute
 
-    return map_texts(docs, text, keep, fields, start)
+    return map_texts(docs, text, [id], "n_tokens long, ids_sha256 string, decoded_sha256 string", start)
 
 
 _caches: dict = {}
@@ -217,3 +245,9 @@ def shared_cache(kind: str, definition: str, compute) -> Cache:
         _caches.clear()
         _caches[key] = Cache(compute, 1 << 19)
     return _caches[key]
+
+
+def id_cache(definition: str) -> Cache:
+    """The ids of words as little-endian 32-bit numbers."""
+    words = encoder(definition).encode_word
+    return shared_cache("ids", definition, lambda word: np.array(words(word)[0], "<u4").tobytes())

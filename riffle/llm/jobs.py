@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riffle.llm import bpe, licenses, mixing, quality, tokenfile, urls
+from riffle.llm import bpe, exact, licenses, mixing, quality, repeats, simhash, tokenfile, urls, webpages
 from riffle.sources.tables import read_table
 
 
@@ -36,3 +36,23 @@ def url_verdicts(spark: SparkSession, base: str) -> DataFrame:
 def token_files(spark: SparkSession, base: str) -> DataFrame:
     """Writes the corpus as packed token files and returns where each document lies in them."""
     return tokenfile.token_file_index(read_table(spark, base, "documents"))
+
+
+def exact_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for white space."""
+    return exact.group_copies(read_table(spark, base, "documents"))
+
+
+def near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents whose fingerprints are linked by small differences."""
+    return simhash.group_near_copies(read_table(spark, base, "documents"))
+
+
+def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without passages that documents with smaller ids have."""
+    return repeats.repeat_digests(read_table(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The main text of every web page."""
+    return webpages.extract_text(read_table(spark, base, "pages"))

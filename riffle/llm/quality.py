@@ -20,7 +20,7 @@ from riffle.llm.texts import SPACES, WordHashes, as_bytes, map_texts, slices, wi
 GRAM = 4  # bytes of an n-gram
 BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000  # the target multinomial is fitted to at most so many trusted documents
-LEAST_SCORE = -0.2  # nats per n-gram
+LEAST_SCORE = -0.6  # nats per n-gram; junk lies below -1, and clean texts of rare languages above -0.3
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5  # share of words in repeated three-word windows
 PIECE = 1 << 20  # bytes of a text that are hashed at once
@@ -122,3 +122,12 @@ def judge_quality(
         " base_failed boolean, kept boolean, score double"
     )
     return map_texts(docs, text, [id] if keep is None else keep, fields, start)
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows and columns of ``docs`` that ``judge_quality`` keeps."""
+    # Numbered names cannot clash with those of the judgement.
+    number = {c: f"_{i}" for i, c in enumerate(docs.columns)}
+    plain, names = docs.toDF(*number.values()), labels.withColumnRenamed(id, number[id])
+    judged = judge_quality(plain, names, number[id], number[text], list(number.values()))
+    return judged.where("kept").select(*[F.col(n).alias(c) for c, n in number.items()])

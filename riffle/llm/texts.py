@@ -44,15 +44,16 @@ def map_texts(
     a slice as bytes and returns one list or Arrow array per field.
     """
     added = T.StructType.fromDDL(fields)
-    source = docs.select(*[F.col(c) for c in keep], F.col(text).cast("string").alias("_text"))
+    read = text if text in keep else "_text"
+    source = docs.select(*[F.col(c) for c in keep], *([] if text in keep else [F.col(text).cast("string").alias(read)]))
     schema = T.StructType([*[source.schema[c] for c in keep], *added.fields])
     arrow = to_arrow_schema(added)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = start()
         for batch in batches:
-            for part in slices(batch, "_text"):
-                columns = compute(as_bytes(part.column("_text")))
+            for part in slices(batch, read):
+                columns = compute(as_bytes(part.column(read)))
                 made = [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, arrow)]
                 yield pa.RecordBatch.from_arrays([*[part.column(c) for c in keep], *made], names=schema.names)
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riffle import workspace
-from riffle.llm.bpe import default_tokenizer, encoder, read_definition, shared_cache
+from riffle.llm.bpe import default_tokenizer, id_cache, read_definition
 from riffle.llm.texts import as_bytes, slices
 
 MAGIC = b"TOK1"
@@ -151,8 +151,7 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(definition.value).encode_word
-        cache = shared_cache("ids", definition.value, lambda word: np.array(encode(word)[0], "<u4").tobytes())
+        cache = id_cache(definition.value)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
