@@ -204,7 +204,7 @@ def repeat_digests(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
 def _without_repeats(docs: DataFrame, id: str, text: str, field: str, finish) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = max(1, (8 * parts).bit_length())
+    bits = (2 * parts).bit_length()
     rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(LAST)).alias("doc_id"), F.col(text).cast("string").alias("text"))
     hits = hit_blocks(rows, bits).groupBy("doc_id").agg(F.collect_set("key").alias("hits"))
     # Both joins deal the texts out alike, so Spark shuffles them once.
