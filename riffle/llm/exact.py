@@ -52,46 +52,53 @@ def cut_blocks(docs: DataFrame, id: str, text: str) -> DataFrame:
 def name_values(pieces: DataFrame, step: str) -> DataFrame:
     """Replaces ``value`` by an integer ``name``: the same for equal values, different for others.
 
-    Pieces are sorted over all tasks, the row breaking ties, so a value that a
-    third of all rows share spreads over as many tasks as it needs. Runs of equal
-    values are numbered within each task. A run that goes on in the next task has
-    two names at first; the values at the tasks' edges tell which ones to join.
+    Pieces are sorted over all tasks, by a hash first so that only short keys are
+    sampled, and by row last so that a value that a third of all rows share spreads
+    over as many tasks as it needs. Within a task, runs of equal values are
+    numbered. A value on both sides of a border has two names at first; each task
+    also returns its first and last values, which tell the names to join.
     """
     spark = pieces.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = pieces.repartitionByRange(parts, "value", "row", "place").sortWithinPartitions("value", "row", "place")
+    hashed = pieces.withColumn("hash", F.xxhash64("value")).repartitionByRange(parts, "hash", "row", "place")
     kept = [f for f in pieces.schema if f.name != "value"]
+    names = [*[f.name for f in kept], "name", "edge"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        name = TaskContext.get().partitionId() << 40
-        last, held = None, None
+        name, last, hash = TaskContext.get().partitionId() << 40, None, None
+        first: dict[int, bytes] = {}  # names and values of the task's first hash
+        latest: dict[int, bytes] = {}  # and of the hash at hand
+        start = None
+        kinds = None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            values = batch["value"]
+            values, hashes = batch["value"], batch["hash"].to_numpy()
             fresh = np.empty(batch.num_rows, bool)
-            fresh[0] = last is not None and values[0].as_py() != last
+            fresh[0] = last is None or values[0].as_py() != last
             fresh[1:] = pc.not_equal(values[1:], values[:-1]).to_numpy(zero_copy_only=False)
-            names = name + np.cumsum(fresh)
-            edge = [None] * batch.num_rows
-            if last is None:
-                edge[0] = values[0].as_py()
-            name, last = int(names[-1]), values[-1].as_py()
-            if held is not None:
-                yield held
-            columns = [*[batch[f.name] for f in kept], pa.array(names), pa.array(edge, pa.binary())]
-            held = pa.RecordBatch.from_arrays(columns, names=[*[f.name for f in kept], "name", "edge"])
-        if held is not None:
-            edge = held["edge"].to_pylist()
-            edge[-1] = last
-            yield held.set_column(held.schema.get_field_index("edge"), "edge", pa.array(edge, pa.binary()))
+            numbers = name + np.cumsum(fresh)
+            start = int(hashes[0]) if start is None else start
+            if hash != hashes[-1]:
+                hash, latest = int(hashes[-1]), {}
+            for i in np.flatnonzero(fresh & ((hashes == start) | (hashes == hash))).tolist():
+                for group, at in ((first, start), (latest, hash)):
+                    if hashes[i] == at:
+                        group[int(numbers[i])] = values[i].as_py()
+            name, last = int(numbers[-1]), values[-1].as_py()
+            columns = [*[batch[f.name] for f in kept], pa.array(numbers), pa.nulls(batch.num_rows, pa.binary())]
+            kinds = [c.type for c in columns]
+            yield pa.RecordBatch.from_arrays(columns, names=names)
+        if kinds:
+            edges = first | latest
+            blank = [pa.nulls(len(edges), t) for t in kinds[:-2]]
+            yield pa.RecordBatch.from_arrays([*blank, pa.array([*edges], pa.int64()), pa.array([*edges.values()], pa.binary())], names=names)
 
     schema = ", ".join([*[f"{f.name} {f.dataType.simpleString()}" for f in kept], "name long, edge binary"])
-    named = materialize(ordered.mapInArrow(run, schema), f"names-{step}")
-    # Two rows per task: the first and the last run.
-    edges = named.where("edge is not null").select("edge", F.col("name").alias("_name")).distinct()
+    named = materialize(hashed.sortWithinPartitions("hash", "value", "row", "place").mapInArrow(run, schema), f"names-{step}")
+    edges = named.where("edge is not null").select("edge", F.col("name").alias("_name"))
     joined = edges.join(edges.groupBy("edge").agg(F.min("_name").alias("_first")), "edge").where("_name != _first")
-    renamed = named.drop("edge").join(joined.select("_name", "_first"), F.col("name") == F.col("_name"), "left")
+    renamed = named.where("edge is null").drop("edge").join(joined.select("_name", "_first"), F.col("name") == F.col("_name"), "left")
     return renamed.withColumn("name", F.coalesce("_first", "name")).drop("_name", "_first")
 
 
