@@ -13,6 +13,7 @@ import hashlib
 import json
 import os
 import re
+import struct
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -64,6 +65,7 @@ class WordEncoder:
         splitter = json.dumps(model["pre_tokenizer"])
         self.latin = latin_pattern() if json.dumps(SPLIT) in splitter else None
         self.letters = str.maketrans(dict(enumerate(byte_letters())))
+        self.lowers = '"Lowercase"' in json.dumps(model["normalizer"])
 
         vocabulary, merges = model["model"]["vocab"], model["model"]["merges"]
         merges = [m if isinstance(m, list) else m.split(" ") for m in merges]
@@ -134,6 +136,18 @@ class WordEncoder:
         normal = self.library.normalizer.normalize_str(text)
         return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(normal)]
 
+    def fold(self, text: bytes) -> bytes:
+        """Lower-cases A-Z where that changes no id, so that fewer different words are left."""
+        low = text.lower()
+        return low if self.lowers and not any(t.encode() in low for t in self.special) else text
+
+    def library_ids(self, word: bytes) -> list[int]:
+        """What ``encode_word`` gives as ids, with the library's own merging."""
+        text = word.decode()
+        if self.special_pattern.search(text):
+            return self.library.encode(text, add_special_tokens=False).ids
+        return [t.id for piece in self.pieces(text) for t in self.library.model.tokenize(piece)]
+
     def encode_word(self, word: bytes) -> tuple[list[int], list[str]]:
         """Ids and token texts of a run of characters between white space."""
         text = word.decode()
@@ -175,10 +189,11 @@ def encode(docs: DataFrame, tokenizer: str | None = None, id: str = "doc_id", te
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
     def start():
-        cache = id_cache(definition.value)
+        coder = encoder(definition.value)
+        cache = shared_cache("ids", definition.value, lambda word: as_numbers(coder.encode_word(word)[0]))
 
         def compute(texts: list[bytes]) -> list:
-            coded = [b"".join(map(cache.__getitem__, t.split())) for t in texts]
+            coded = [b"".join(map(cache.__getitem__, coder.fold(t).split())) for t in texts]
             counts = [len(c) // 4 for c in coded]
             offsets = pa.array(np.cumsum([0, *counts]), pa.int32())
             return [counts, pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(coded), "<i4")))]
@@ -212,10 +227,10 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "d
     definition = docs.sparkSession.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
     def start():
-        words = encoder(definition.value).encode_word
+        coder = encoder(definition.value)
 
         def both(word: bytes) -> tuple[bytes, bytes]:
-            ids, names = words(word)
+            ids, names = coder.encode_word(word)
             return b"".join(b" %d" % i for i in ids), "".join(f" {n}" for n in names).encode()
 
         cache = shared_cache("both", definition.value, both)
@@ -223,7 +238,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "d
         def compute(texts: list[bytes]) -> list:
             counts, ids, decoded = [], [], []
             for t in texts:
-                coded = [cache[w] for w in t.split()]
+                coded = [cache[w] for w in coder.fold(t).split()]
                 numbers = b"".join([c[0] for c in coded])
                 counts.append(numbers.count(b" "))
                 ids.append(hashlib.sha256(numbers[1:]).hexdigest())
@@ -238,16 +253,15 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "d
 _caches: dict = {}
 
 
-def shared_cache(kind: str, definition: str, compute) -> Cache:
+def shared_cache(kind: str, definition: str, compute, size: int = 1 << 19) -> Cache:
     """One cache per Python worker, kept from task to task."""
     key = (kind, hash(definition))
     if key not in _caches:
         _caches.clear()
-        _caches[key] = Cache(compute, 1 << 19)
+        _caches[key] = Cache(compute, size)
     return _caches[key]
 
 
-def id_cache(definition: str) -> Cache:
-    """The ids of words as little-endian 32-bit numbers."""
-    words = encoder(definition).encode_word
-    return shared_cache("ids", definition, lambda word: np.array(words(word)[0], "<u4").tobytes())
+def as_numbers(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}I", *ids)

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riffle import workspace
-from riffle.llm.bpe import default_tokenizer, id_cache, read_definition
+from riffle.llm.bpe import as_numbers, default_tokenizer, encoder, read_definition, shared_cache
 from riffle.llm.texts import as_bytes, slices
 
 MAGIC = b"TOK1"
@@ -151,11 +151,12 @@ def write_token_files(
     definition = spark.sparkContext.broadcast(read_definition(tokenizer or default_tokenizer()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = id_cache(definition.value)
+        coder = encoder(definition.value)
+        cache = shared_cache("library", definition.value, lambda word: as_numbers(coder.library_ids(word)), 1 << 20)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for part in slices(batch, "text"):
-                ids = [np.frombuffer(b"".join([*map(cache.__getitem__, t.split()), end]), "<u4") for t in as_bytes(part.column("text"))]
+                ids = [np.frombuffer(b"".join([*map(cache.__getitem__, coder.fold(t).split()), end]), "<u4") for t in as_bytes(part.column("text"))]
                 yield pa.RecordBatch.from_pydict({"segment": [segment(part.column("id").to_pylist(), ids)]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
