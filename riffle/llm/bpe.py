@@ -93,8 +93,8 @@ class WordEncoder:
                 symbols = t.replace(WORD_END, END)
                 self.automaton.add_word(symbols, (i, len(symbols)))
         self.automaton.make_automaton()
-        self.fits = Cache(lambda pair: self.crossing(*pair) is None)
-        self.piece_ids = Cache(self.encode_piece, 1 << 18)
+        self.fits = Cache(lambda pair: self.crossing(*pair) is None, 1 << 18)
+        self.piece_ids = Cache(self.encode_piece, 1 << 16)
 
     def crossing(self, left: int, right: int) -> int | None:
         """The first merge over the boundary of two adjacent tokens, or None if both stay."""
@@ -253,7 +253,7 @@ def encoding_digests(docs: DataFrame, tokenizer: str | None = None, id: str = "d
 _caches: dict = {}
 
 
-def shared_cache(kind: str, definition: str, compute, size: int = 1 << 19) -> Cache:
+def shared_cache(kind: str, definition: str, compute, size: int = 1 << 18) -> Cache:
     """One cache per Python worker, kept from task to task."""
     key = (kind, hash(definition))
     if key not in _caches:

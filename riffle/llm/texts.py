@@ -78,7 +78,7 @@ class WordHashes:
     """64-bit hashes of the words of a text, in order."""
 
     def __init__(self):
-        self.known = Cache(lambda word: xxhash.xxh64_intdigest(word), 1 << 19)
+        self.known = Cache(lambda word: xxhash.xxh64_intdigest(word), 1 << 17)
 
     def __call__(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
