@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riffle.schema import FEATURES
+
 # Bare non-finite number tokens in value position (after ':' '[' or ','); the
 # named group keeps the separator and any spaces before the token.
 _BARE_NON_FINITE = r"(?<sep>[:\[,]\s*)-?(?:NaN|Infinity)(?=\s*[,\]\}])"
@@ -51,8 +53,15 @@ def without_non_finite(text: Column) -> Column:
 
 
 def parse_variant(text: Column) -> Column:
-    """Variant of a JSON document, or null when it is not well-formed JSON."""
-    return F.try_parse_json(without_non_finite(text))
+    """Variant of a JSON document, or null when it is not well-formed JSON.
+
+    The parser ignores what follows a document. Inside an array and inside an
+    object, nothing but a single document leaves both well-formed.
+    """
+    plain = without_non_finite(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), plain, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), plain, F.lit("}")))
+    return F.when(listed.isNotNull(), F.try_variant_get(held, "$.v", "variant"))
 
 
 def is_object(text: Column, variant: Column) -> Column:
@@ -144,8 +153,12 @@ def evaluate_once(df: DataFrame, cols: list[Column]) -> DataFrame:
 
 
 def to_json_message(*cols: Column | str) -> Column:
-    """One JSON object per row; nulls written out, times in UTC microseconds."""
-    return F.to_json(
+    """One JSON object per row; nulls written out, times in UTC microseconds.
+
+    Features that are not finite are written as bare tokens, as the decoder reads
+    them, and not as text.
+    """
+    message = F.to_json(
         F.struct(*cols),
         {
             "ignoreNullFields": "false",
@@ -153,3 +166,5 @@ def to_json_message(*cols: Column | str) -> Column:
             "timeZone": "UTC",
         },
     )
+    quoted = rf'"({"|".join(FEATURES)}|mode)":"(NaN|-?Infinity)"'
+    return F.when(message.rlike(quoted), F.regexp_replace(message, quoted, '"$1":$2')).otherwise(message)

@@ -123,16 +123,25 @@ def clustered_index(model: TrackModel, index: DataFrame) -> DataFrame:
     return model.assign(model.standardize(index)).withColumn("standardized", as_array())
 
 
+def content_digest(catalog: DataFrame) -> list[str]:
+    """Row count and an order-independent checksum of what training reads of the catalog."""
+    read = F.xxhash64("id", "stored_at", "doc_id", "name", "artists", "audio_features")
+    count, total = catalog.agg(F.count(F.lit(1)), F.sum(read.cast("decimal(38,0)"))).first()
+    return [str(count), str(total)]
+
+
 def ensure_track_model(
     spark: SparkSession, catalog: DataFrame, source: str, k: int = 5, seed: int = 1
 ) -> tuple[TrackModel, DataFrame]:
-    """Load the model and index trained on ``source``, training them once if absent.
+    """Load the model and index trained on the catalog as it is now, training them if absent.
+
+    A changed catalog has another version, so new tracks are never left out.
 
     Returns the model and the stored index (``INDEX_COLUMNS`` plus s0..s8).
     """
     from riffle.operators.catalog import feature_table
 
-    version = fingerprint(source=source, k=k, seed=seed, features=FEATURES, format=MODEL_FORMAT)
+    version = fingerprint(source=source, content=content_digest(catalog), k=k, seed=seed, features=FEATURES, format=MODEL_FORMAT)
     folder = workspace.path(spark, "models", version)
     loaded = load_model(spark, folder)
     if loaded is not None:

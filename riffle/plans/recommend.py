@@ -141,7 +141,9 @@ def nearest_to_top_track(spark: SparkSession, base: str) -> DataFrame:
     seed = top.join(index, "track_id").select(
         F.col("track_id").alias("seed_track_id"), "plays", F.col("name").alias("key"), *VEC
     )
-    recs = nearest_titles(seed, index, within_cluster=False)
+    # An untitled seed is not excluded by its title, so its own row goes first.
+    others = index.join(F.broadcast(top.select("track_id")), "track_id", "left_anti")
+    recs = nearest_titles(seed, others, within_cluster=False)
     return recs.select("seed_track_id", "plays", "key", "rank", "name", "distance")
 
 
