@@ -2,12 +2,8 @@
 
 from __future__ import annotations
 
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def artist_names(artists: Column) -> Column:
@@ -35,23 +31,21 @@ def duration_text(ms: Column) -> Column:
     return F.when(ms.isNotNull(), F.format_string("%02d:%02d", minutes, seconds))
 
 
-@F.pandas_udf(T.StringType())
-def _two_decimals(values: pd.Series) -> pd.Series:
-    step = Decimal("0.01")
-
-    def fmt(v):
-        if v is None or v != v:
-            return None
-        return f"{Decimal(v).quantize(step, rounding=ROUND_HALF_UP):.2f}"
-
-    return values.map(fmt)
-
-
 def two_decimals(value: Column) -> Column:
     """Round half away from zero on the exact binary value; two digits after the point.
 
     Spark's own rounding starts from the shortest decimal form of a double, so
-    1.005 (stored as 1.00499...) would round up; this helper rounds the stored
-    value.  It runs on small display tables only.
+    1.005 (stored as 1.00499...) would round up. Here the fraction is taken apart
+    into 60 bits, and the hundredths are counted in whole numbers. Values that are
+    not finite give null.
     """
-    return _two_decimals(value)
+    half = 2**30
+    size = F.when(F.abs(value) < 2.0**63, F.abs(value))
+    whole = F.floor(size)
+    high = (size - whole) * float(half)
+    low = (high - F.floor(high)) * float(half)
+    cents = F.shiftright(F.floor(high) * 100 + F.shiftright(F.floor(low) * 100, 30) + half // 2, 30)
+    sign = F.when(value < 0, "-").otherwise("")
+    text = F.format_string("%s%d.%02d", sign, whole + F.when(cents == 100, 1).otherwise(0), cents % 100)
+    # Larger values exceed a long; they have no fraction and are shown to 17 digits.
+    return F.when(size.isNotNull(), text).when(F.abs(value) < float("inf"), F.format_string("%.2f", value))

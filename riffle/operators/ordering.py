@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle import workspace
@@ -29,13 +29,10 @@ def number_rows(df: DataFrame, order: Sequence[str], seq: str = "seq", partition
         .checkpoint()
     )
     pid = F.spark_partition_id()
-    counts = sorted(fixed.groupBy(pid.alias("p")).count().collect())
-    offsets, running = [], 0
-    for p, c in counts:
-        offsets += [F.lit(p), F.lit(running)]
-        running += c
-    if not offsets:
-        return fixed.drop("_tie").withColumn(seq, F.lit(None).cast("bigint"))
-    start = F.element_at(F.create_map(*offsets), pid)
     position = F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)
-    return fixed.withColumn(seq, (start + position + 1).cast("bigint")).drop("_tie")
+    placed = fixed.select("*", pid.alias("_part"), position.alias("_position"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("_part").count().select("_part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    # One row per partition, so it can always be broadcast.
+    numbered = placed.join(F.broadcast(starts), "_part")
+    return numbered.withColumn(seq, F.col("_start") + F.col("_position") + 1).drop("_part", "_position", "_start", "_tie")

@@ -2,9 +2,9 @@
 
 The model and index are loaded once, before the query starts.  The seed of
 each window (or window and listener) is kept as streaming state (the play
-with the smallest hash token so far), so late plays still count in their own
-window; every micro-batch recomputes the recommendations of the windows it
-changed, as one distributed search over all of them.
+with the smallest hash token so far).  Every micro-batch searches for the
+windows that have no recommendations yet, as one distributed search over all of
+them, and publishes those once.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from riffle.operators.sinks import TopicSink, envelope
 from riffle.streaming.io import (
     TopicSource,
     replay,
-    latest_batch_rows,
     read_batches,
     read_stream,
     run_to_end,
@@ -98,8 +97,13 @@ def start_recommender(
             F.col("seed.track_id").alias("seed_track_id"), F.col("seed.track_name").alias("key"),
             *[F.col("seed." + c).alias(c) for c in VEC],
         )
-        if seeds.isEmpty():
+        first = seeds.agg(F.min("window_start")).first()[0]
+        if first is None:
             return 0
+        # A window keeps the seed it was first published with, so late plays publish nothing twice.
+        done = read_batches(spark, results, result_schema(by_listener))
+        done = done.where((F.col("batch") < batch_id) & (F.col("window_start") >= F.lit(first)))
+        seeds = seeds.join(done.select("window_start", *listener).distinct(), ["window_start", *listener], "left_anti")
         if clustered:
             seeds = model.assign(seeds, label="cluster", centroid=None)
             recs = nearest_titles(seeds, idx, within_cluster=True, seeds_fixed=True)
@@ -142,9 +146,8 @@ def result_schema(by_listener: bool) -> T.StructType:
 
 
 def read_recommendations(spark: SparkSession, results: str, by_listener: bool) -> DataFrame:
-    """Current recommendations: for each window, those of the latest batch that changed it."""
-    key = ["window_start", *(["user_id"] if by_listener else [])]
-    return latest_batch_rows(read_batches(spark, results, result_schema(by_listener)), key).drop("batch")
+    """The recommendations of every window."""
+    return read_batches(spark, results, result_schema(by_listener)).drop("batch")
 
 
 def run_recommender(spark: SparkSession, base: str, name: str, clustered: bool, by_listener: bool):

@@ -56,9 +56,26 @@ def test_two_decimals_examples(spark):
 
     from riffle.functions.text import two_decimals
 
-    df = spark.createDataFrame([(0.125,), (0.999,), (1.005,), (-0.125,), (None,)], "v double")
+    values = [0.125, 0.999, 1.005, -0.125, None, float("nan"), float("inf"), float("-inf"), 2.0**60]
+    df = spark.createDataFrame([(v,) for v in values], "v double").coalesce(1)
     got = [r[0] for r in df.select(two_decimals(F.col("v"))).collect()]
-    assert got == ["0.13", "1.00", "1.00", "-0.13", None]
+    assert got == ["0.13", "1.00", "1.00", "-0.13", None, None, None, None, "1152921504606846976.00"]
+
+
+def test_two_decimals_round_near_ties_like_exact_decimals(spark):
+    import math
+    import random
+
+    from pyspark.sql import functions as F
+
+    from riffle.functions.text import two_decimals
+
+    rng = random.Random(5)
+    ties = [(2 * rng.randrange(10**6) + 1) / 200 for _ in range(3000)]
+    values = [v for t in ties for v in (t, -t, math.nextafter(t, 0), math.nextafter(t, math.inf))]
+    got = spark.createDataFrame([(v,) for v in values], "v double").select("v", two_decimals(F.col("v"))).collect()
+    assert len(got) == len(values)
+    assert all(text == str(Decimal(v).quantize(Decimal("0.01"), ROUND_HALF_UP)) for v, text in got)
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])

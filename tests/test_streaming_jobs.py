@@ -97,6 +97,25 @@ def test_streaming_recommendations_per_window(spark):
         assert all(a["distance"] <= b["distance"] for a, b in zip(rows, rows[1:]))
 
 
+def test_recommendations_are_published_once_over_several_batches(spark):
+    from riffle.operators.sinks import TopicSink
+    from riffle.plans.recommend import load_model
+
+    base = data_dir("sf0.01")
+    source = TopicSource(path=split_topic(spark, base, "play_feed"), options={"maxFilesPerTrigger": "1"})
+    run = tempfile.mkdtemp(prefix="riffle-run-")
+    topic = TopicSink(topic="recommendations", path=f"{run}/topic")
+    run_to_end(recommendations.start_recommender(
+        spark, source, *load_model(spark, base), f"{run}/results", topic, f"{run}/timings", f"{run}/checkpoint"))
+    rows = recommendations.read_recommendations(spark, f"{run}/results", False).collect()
+    sent = spark.read.parquet(topic.path).select(
+        F.from_json(F.col("value").cast("string"), "name string, distance long, key string").alias("m")).select("m.*")
+    assert len({(r["window_start"], r["rank"]) for r in rows}) == len(rows) > 0
+    assert sorted(map(tuple, sent.collect()), key=repr) == sorted(((r["name"], r["distance"], r["key"]) for r in rows), key=repr)
+    windows = {r["window_start"] for r in recommendations.stream_recommendations_clustered(spark, base).collect()}
+    assert {r["window_start"] for r in rows} == windows
+
+
 def test_feed_state_equals_batch_view(spark):
     from riffle.plans.feeds import live_recommendation_feed
 
