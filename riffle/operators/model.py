@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 
 from riffle import workspace
 from riffle.functions.vector import all_finite, nearest_centre
+from riffle.operators.cells import with_cells
 from riffle.operators.scaling import VEC, as_array, fit_scales, scaled_columns
 from riffle.schema import FEATURES
 
-MODEL_FORMAT = 1
+MODEL_FORMAT = 2
 
 
 @dataclass
@@ -116,11 +117,12 @@ def fingerprint(**params) -> str:
 
 
 INDEX_COLUMNS = ["track_id", "name", "artists", *FEATURES, "standardized", "prediction", "centroid"]
+SEARCH_COLUMNS = [*VEC, "cell"]  # what the nearest-title search reads besides
 
 
 def clustered_index(model: TrackModel, index: DataFrame) -> DataFrame:
-    """The index with its scaled vector, cluster and centre."""
-    return model.assign(model.standardize(index)).withColumn("standardized", as_array())
+    """The index with its scaled vector, cell, cluster and centre."""
+    return model.assign(with_cells(model.standardize(index))).withColumn("standardized", as_array())
 
 
 def content_digest(catalog: DataFrame) -> list[str]:
@@ -137,7 +139,7 @@ def ensure_track_model(
 
     A changed catalog has another version, so new tracks are never left out.
 
-    Returns the model and the stored index (``INDEX_COLUMNS`` plus s0..s8).
+    Returns the model and the stored index (``INDEX_COLUMNS`` and ``SEARCH_COLUMNS``).
     """
     from riffle.operators.catalog import feature_table
 
@@ -152,7 +154,7 @@ def ensure_track_model(
     index_path = f"{folder}/index-{uuid.uuid4().hex[:8]}"
     (
         clustered_index(model, index)
-        .select(*INDEX_COLUMNS, *VEC)
+        .select(*INDEX_COLUMNS, *SEARCH_COLUMNS)
         .write.mode("errorifexists")
         .partitionBy("prediction")
         .parquet(index_path)

@@ -4,37 +4,30 @@ A seed is a query vector with a title (its key); candidates are index tracks,
 optionally restricted to the seed's cluster.  A title's distance is its least
 distance over the tracks sharing it; the k nearest distinct titles are kept.
 
-Plan shape, for any number of seeds:
-
-1. Distinct searches are deduplicated (listeners seeded by the same track
-   share one search) and checkpointed; their count picks the join strategy.
-2. The index is split into S slices by a hash of the track id.  Searches
-   are broadcast in blocks of a bounded size over that split: a clustered
-   search meets its cluster's tracks, an exhaustive one (every track, by
-   definition) is copied to a two-valued slice group and equi-joined on it.
-   Pairs never leave their slice's task: each keeps its own k best distinct
-   titles per search (exact, since a title in the global top k is in the
-   top k of the slice holding its nearest track), after dropping pairs
-   beyond an exact per-slice bound.
-3. At most k x S rows per search are shuffled to merge slices and rank.
+A search never meets the whole index.  The tracks lie in cells (see
+``riffle.operators.cells``), and each search
+
+1. reads the nearest cell that has more than k titles, whose k-th best title
+   bounds the distance of every answer;
+2. reads the cells whose boxes lie within that bound, and ranks their titles.
+
+Both steps are equi-joins on the cell.  Listeners seeded by the same track
+share one search.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riffle import workspace
 from riffle.functions.vector import quantized_distance
+from riffle.operators.cells import box_distance, cell_boxes, with_cells
 from riffle.operators.scaling import VEC
 
-# Searches (or search copies) broadcast at once: about 100 bytes each, so at most ~20 MB.
-MAX_BROADCAST_ROWS = 200_000
-# An exhaustive search is copied to this many slice groups (the equi-join key).
-EXHAUSTIVE_GROUPS = 2
+SEARCH = ["_sid", "_sid2"]
 
 
 def seed_token(identity: Sequence[Column], salt: str = "seed") -> Column:
@@ -72,32 +65,50 @@ def pick_one(
     return one.select(*by, "_p.*")
 
 
-BOUND_BUCKETS = 16
+def _hex_long(hex_text: Column, start: int) -> Column:
+    """15 hex digits (60 bits) of a digest as a bigint."""
+    return F.conv(F.substring(hex_text, start, 15), 16, 10).cast("bigint")
+
+
+def candidates(visits: DataFrame, index: DataFrame, part: Sequence[str], exclude_key: bool) -> DataFrame:
+    """Names and distances of the tracks in the cells that each search visits."""
+    tracks = index.select("cell", *part, "name", *[F.col(c).alias("_t" + c) for c in VEC])
+    pairs = visits.join(tracks, ["cell", *part])
+    if exclude_key:
+        pairs = pairs.where(F.coalesce(F.col("name") != F.col("key"), F.lit(True)))
+    distance = quantized_distance([F.col("_t" + c) for c in VEC], [F.col(c) for c in VEC])
+    return pairs.select(*SEARCH, "bound", "name", distance.alias("distance"))
 
 
-def prune_to_bound(pairs: DataFrame, keys: Sequence[str], k: int, buckets: int = BOUND_BUCKETS) -> DataFrame:
-    """Drop pairs that cannot be among the k nearest distinct titles of their group.
+def visited_cells(
+    searches: DataFrame, index: DataFrame, boxes: DataFrame, k: int, part: Sequence[str], exclude_key: bool
+) -> DataFrame:
+    """The cells that can hold one of the k nearest titles of each search, with ``bound`` and ``tracks``."""
+    table, known = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar(), F.col("_boxes")
 
-    Titles are hashed into buckets and the least distance per bucket is a
-    small fixed-width aggregate.  Minima of different buckets belong to
-    different titles, so the k-th smallest bucket minimum bounds the k-th
-    best title's distance: pairs farther than it are dropped, ties kept.  A
-    group with fewer than k occupied buckets is not pruned.  The bound table
-    has one row per group and is broadcast back onto the pairs, which keep
-    their partitioning.
-    """
-    bucket = F.pmod(F.xxhash64("name"), F.lit(buckets)).cast("int")
-    mins = pairs.groupBy(*keys, bucket.alias("_b")).agg(F.min("distance").alias("_m"))
-    bound = mins.groupBy(*keys).agg(
-        F.when(F.count(F.lit(1)) >= k, F.element_at(F.array_sort(F.collect_list("_m")), k)).alias("_bound")
+    def inside(box: Column) -> Column:
+        return box["cluster"] == F.col("cluster") if part else F.lit(True)
+
+    # One title may be the excluded key, so a home needs one more than k.
+    homes = F.transform(
+        F.filter(known, lambda b: inside(b) & (b["titles"] > k)),
+        lambda b: F.struct(box_distance(b).alias("distance"), b["cell"].alias("cell")),
     )
-    kept = pairs.join(F.broadcast(bound), list(keys), "left")
-    return kept.where(F.col("_bound").isNull() | (F.col("distance") <= F.col("_bound"))).drop("_bound")
+    at_home = searches.withColumn("_boxes", table).select(
+        *searches.columns, F.array_min(homes)["cell"].alias("cell"), F.lit(None).cast("bigint").alias("bound")
+    )
+    # Least distances of different hash buckets belong to different titles, so
+    # the k-th of them is no less than the distance of the k-th title.
+    found = candidates(at_home, index, part, exclude_key).groupBy(*SEARCH, F.pmod(F.xxhash64("name"), F.lit(64)))
+    found = found.agg(F.min("distance").alias("distance")).groupBy(*SEARCH)
+    bounds = found.agg(F.get(F.array_sort(F.collect_list("distance")), F.lit(k - 1)).alias("bound"))
 
+    def reached(box: Column) -> Column:
+        return inside(box) & (F.col("bound").isNull() | (box_distance(box) <= F.col("bound")))
 
-def _hex_long(hex_text: Column, start: int) -> Column:
-    """15 hex digits (60 bits) of a digest as a bigint."""
-    return F.conv(F.substring(hex_text, start, 15), 16, 10).cast("bigint")
+    near = F.transform(F.filter(known, reached), lambda b: F.struct(b["cell"].alias("cell"), b["tracks"].alias("tracks")))
+    bounded = searches.join(bounds, SEARCH, "left")
+    return bounded.withColumn("_boxes", table).select(*bounded.columns, F.inline(near))
 
 
 def nearest_titles(
@@ -106,89 +117,37 @@ def nearest_titles(
     k: int = 5,
     within_cluster: bool = True,
     exclude_key: bool = True,
-    slices: int | None = None,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    boxes: DataFrame | None = None,
     seeds_fixed: bool = False,
 ) -> DataFrame:
     """Top-k distinct titles per seed row.
 
     seeds: any columns plus ``key`` (the seed title), s0..s8 and, when
-    ``within_cluster``, ``cluster``.  index: ``track_id``, ``name``, s0..s8 and
-    ``cluster``.  Returns the seed columns plus ``rank``, ``name``, ``distance``.
-    ``seeds_fixed`` says the seeds are already materialized and deterministic
-    (a persisted micro-batch), so they are not checkpointed again.
+    ``within_cluster``, ``cluster``.  index: ``track_id``, ``name``, s0..s8,
+    ``cluster`` and, if it was stored with them, its cells.  Returns the seed
+    columns plus ``rank``, ``name``, ``distance``.  A caller that searches the
+    same index many times passes its ``cell_boxes``.  ``seeds_fixed`` says the
+    seeds are already materialized and deterministic (a persisted micro-batch),
+    so they are not checkpointed again.
     """
-    spark = seeds.sparkSession
-    workspace.shared_root(spark)
-    n_slices = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    workspace.shared_root(seeds.sparkSession)
     part = ["cluster"] if within_cluster else []
     ident = ["key", *part, *VEC]
-    # The seed rows are fixed once (a reliable checkpoint); distinct searches
-    # get a compact id.  Both are read again below instead of recomputed.
-    sig = F.sha2(F.to_json(F.struct(*ident)), 256)
     # A search is identified by 120 bits of the sha-256 of its key, cluster and vector.
+    sig = F.sha2(F.to_json(F.struct(*ident)), 256)
     seeds = seeds.withColumn("_sid", _hex_long(sig, 1)).withColumn("_sid2", _hex_long(sig, 16))
     if not seeds_fixed:
         seeds = seeds.checkpoint()
-    searches = seeds.select("_sid", "_sid2", *ident).dropDuplicates(["_sid", "_sid2"])
-    n_searches = searches.count()
-
-    seed_cols = [
-        "_sid",
-        "_sid2",
-        F.col("key").alias("_key"),
-        *[F.col(c).alias("_q" + c) for c in [*part, *VEC]],
-    ]
-    idx = index.select(
-        "name", *VEC, *part,
-        F.pmod(F.xxhash64("track_id"), F.lit(n_slices)).cast("int").alias("_slice"),
-    )
-    order = [F.col("distance").asc(), F.col("name").asc_nulls_last()]
-
-    def slice_best(pairs: DataFrame, local_keys: list[str], prune: bool) -> DataFrame:
-        """Each slice's k best titles per search: pairs never leave their slice's task."""
-        if exclude_key:
-            pairs = pairs.where(F.coalesce(F.col("name") != F.col("_key"), F.lit(True)))
-        dist = quantized_distance([F.col(c) for c in VEC], [F.col("_q" + c) for c in VEC])
-        pairs = pairs.select(*local_keys, "name", dist.alias("distance"))
-        if prune:
-            pairs = prune_to_bound(pairs, local_keys, k)
-        by_title = pairs.groupBy(*local_keys, "name").agg(F.min("distance").alias("distance"))
-        ranked = by_title.withColumn(
-            "_r", F.row_number().over(Window.partitionBy(*local_keys).orderBy(*order))
-        )
-        return ranked.where(F.col("_r") <= k).select("_sid", "_sid2", "name", "distance")
-
-    # Searches are broadcast in blocks of at most max_broadcast_rows rows over
-    # the index split by slice (checkpointed once when there are several
-    # blocks, so every block reads the same split without a new shuffle).
-    # A clustered search meets its cluster's tracks.  An exhaustive search
-    # meets every track by definition; it is copied to both halves of a
-    # two-valued slice group and equi-joined on that group.
-    copies = 1 if within_cluster else EXHAUSTIVE_GROUPS
-    blocks = max(1, -(-(n_searches * copies) // max(1, max_broadcast_rows)))
-    split = idx.withColumn("_group", F.pmod(F.col("_slice"), F.lit(EXHAUSTIVE_GROUPS))).repartition(
-        n_slices, "_slice"
-    )
-    if blocks > 1:
-        split = split.checkpoint()
-    parts = []
-    for b in range(blocks):
-        q = searches if blocks == 1 else searches.where(F.pmod(F.col("_sid"), F.lit(blocks)) == b)
-        if within_cluster:
-            q = q.select(*seed_cols)
-            cond = split["cluster"] == q["_qcluster"]
-        else:
-            q = q.select(*seed_cols, F.explode(F.sequence(F.lit(0), F.lit(EXHAUSTIVE_GROUPS - 1))).alias("_qgroup"))
-            cond = split["_group"] == q["_qgroup"]
-        pairs = split.join(F.broadcast(q), cond)
-        parts.append(slice_best(pairs, ["_sid", "_sid2", "_slice"], prune=True))
-    local = reduce(DataFrame.unionByName, parts)
-
-    merged = local.groupBy("_sid", "_sid2", "name").agg(F.min("distance").alias("distance"))
-    top = merged.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("_sid", "_sid2").orderBy(*order))
-    ).where(F.col("rank") <= k)
-    return seeds.join(top.select("_sid", "_sid2", "rank", "name", "distance"), ["_sid", "_sid2"]).drop(
-        "_sid", "_sid2"
-    )
+    searches = seeds.select(*SEARCH, *ident).dropDuplicates(SEARCH)
+    if "cell" not in index.columns:
+        index = with_cells(index.select("track_id", "name", *part, *VEC).checkpoint())
+    if boxes is None:
+        boxes = cell_boxes(index, within_cluster)
+
+    visits = visited_cells(searches, index, boxes, k, part, exclude_key)
+    pairs = candidates(visits, index, part, exclude_key)
+    pairs = pairs.where(F.col("bound").isNull() | (F.col("distance") <= F.col("bound")))
+    titles = pairs.groupBy(*SEARCH, "name").agg(F.min("distance").alias("distance"))
+    order = Window.partitionBy(*SEARCH).orderBy(F.col("distance").asc(), F.col("name").asc_nulls_last())
+    top = titles.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    return seeds.join(top.select(*SEARCH, "rank", "name", "distance"), SEARCH).drop(*SEARCH)

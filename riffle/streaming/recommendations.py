@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 from riffle import workspace
 from riffle.functions.json import to_json_message
 from riffle.operators.model import TrackModel
+from riffle.operators.cells import cell_boxes
 from riffle.operators.scaling import VEC, scaled_columns
 from riffle.operators.search import nearest_titles, seed_token
-from riffle.operators.sinks import TopicSink, envelope
+from riffle.operators.sinks import TopicSink, envelope, materialize
 from riffle.streaming.io import (
     TopicSource,
     replay,
@@ -73,9 +74,11 @@ def start_recommender(
     trigger=None,
     late_limit: str | None = None,
 ):
-    """Start the recommender.  ``index``: the clustered index (track_id, name, s0..s8, prediction)."""
+    """Start the recommender.  ``index``: the clustered index (track_id, name, s0..s8, cell, prediction)."""
     listener = ["user_id"] if by_listener else []
-    idx = index.select("track_id", "name", *VEC, F.col("prediction").alias("cluster")).cache()
+    # The stored index already lies in cells, so no batch deals it anew; their boxes are computed once.
+    idx = index.select("track_id", "name", *VEC, "cell", F.col("prediction").alias("cluster"))
+    boxes = materialize(cell_boxes(idx, clustered), "cell-boxes")
     strategy = "cluster" if clustered else "exhaustive"
 
     def recommend(df: DataFrame, batch_id: int) -> int:
@@ -106,10 +109,10 @@ def start_recommender(
         seeds = seeds.join(done.select("window_start", *listener).distinct(), ["window_start", *listener], "left_anti")
         if clustered:
             seeds = model.assign(seeds, label="cluster", centroid=None)
-            recs = nearest_titles(seeds, idx, within_cluster=True, seeds_fixed=True)
+            recs = nearest_titles(seeds, idx, within_cluster=True, boxes=boxes, seeds_fixed=True)
         else:
-            recs = nearest_titles(seeds, idx.drop("cluster"), within_cluster=False, seeds_fixed=True).withColumn(
-                "cluster", F.lit(None).cast("int"))
+            recs = nearest_titles(seeds, idx, within_cluster=False, boxes=boxes, seeds_fixed=True)
+            recs = recs.withColumn("cluster", F.lit(None).cast("int"))
         out = recs.select("window_start", *listener, "seed_track_id", "key", "cluster", "rank", "name", "distance")
         write_batch(out, results, batch_id)
         written = spark.read.parquet(f"{results}/batch={batch_id}")

@@ -1,10 +1,12 @@
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from riffle.operators.cells import cell_boxes, with_cells
 from riffle.operators.scaling import VEC
-from riffle.operators.search import nearest_titles
+from riffle.operators.search import nearest_titles, visited_cells
 from riffle.plans import clustering, recommend
 from tests.compare import check
 from tests.conftest import data_dir
@@ -40,14 +42,14 @@ def _seed(index, track):
         F.lit(1).alias("g"), F.col("name").alias("key"), *VEC, "cluster")
 
 
-@pytest.mark.parametrize("slices", [1, 3])
-@pytest.mark.parametrize("broadcast", [True, False])
-def test_hand_sized_neighbour_search(spark, slices, broadcast):
+@pytest.mark.parametrize("stored", [True, False])
+def test_hand_sized_neighbour_search(spark, stored):
     index = _hand_index(spark)
-    limit = 10**9 if broadcast else 0
+    if stored:
+        index = with_cells(index)
 
     def run(seed, **kw):
-        out = nearest_titles(_seed(index, seed), index, slices=slices, max_broadcast_rows=limit, **kw)
+        out = nearest_titles(_seed(index, seed), index, **kw)
         return [(r["name"], r["distance"]) for r in out.orderBy("rank").collect()]
 
     assert run("t1") == [("B", 100000), ("C", 100000), ("D", 223606)]
@@ -142,36 +144,55 @@ def test_sweep_reports_each_k(spark):
     assert all(-1 <= r["silhouette"] <= 1 and r["inertia"] >= 0 for r in out)
 
 
-def test_blocked_broadcast_equals_single_block(spark):
-    base = data_dir("sf0.01")
-    from riffle.operators import search
-
-    index, scales = recommend.scaled_index(spark, base, with_scales=True)
-    from riffle.operators.centres import first_tracks_as_centres, label_by_centres
-
-    centres = first_tracks_as_centres(index)
-    index = label_by_centres(index, centres, label="cluster")
-    seeds = label_by_centres(recommend.listener_seeds(spark, base, scales), centres, label="cluster")
-    one = search.nearest_titles(seeds, index)
-    many = search.nearest_titles(seeds, index, max_broadcast_rows=7)
-    cols = ["user_id", "rank", "name", "distance"]
-    a = sorted(map(tuple, one.select(*cols).collect()), key=repr)
-    b = sorted(map(tuple, many.select(*cols).collect()), key=repr)
-    assert a == b and len(a) > 0
-
-
-def test_blocked_exhaustive_equals_single_block(spark):
-    from riffle.operators import search
-
+def _random_index(spark, n):
+    """Random vectors on few axes, with shared and missing titles and repeated points."""
+    random = np.random.default_rng(n)
+    points = np.round(random.normal(size=(n, len(VEC))) * [3, 2, 1, 0, 0, 0, 0, 0, 0], 3)
+    points[: n // 10] = points[0]
+    rows = [
+        (f"t{i}", None if i % 17 == 0 else f"title {i % (n // 2)}", int(i % 3), *map(float, p)) for i, p in enumerate(points)
+    ]
+    return spark.createDataFrame(rows, "track_id string, name string, cluster int, " + ", ".join(f"{c} double" for c in VEC))
+
+
+@pytest.mark.parametrize("clustered", [True, False])
+@pytest.mark.parametrize("k", [5, 70])
+def test_search_equals_brute_force(spark, clustered, k):
+    index = _random_index(spark, 600).checkpoint()
+    seeds = index.where("track_id LIKE '%7'").withColumnsRenamed({"name": "key", "track_id": "seed"})
+    tracks, found = index.collect(), {}
+    for r in nearest_titles(seeds, index, k=k, within_cluster=clustered).orderBy("rank").collect():
+        found.setdefault(r["seed"], []).append((r["name"], r["distance"]))
+    for seed in seeds.collect():
+        best = {}
+        for t in tracks:
+            if (clustered and t["cluster"] != seed["cluster"]) or (t["name"] is not None and t["name"] == seed["key"]):
+                continue
+            total = 0.0
+            for c in VEC:
+                total += (t[c] - seed[c]) * (t[c] - seed[c])
+            d = math.floor(100000 * math.sqrt(total))
+            best[t["name"]] = min(best.get(t["name"], d), d)
+        want = sorted(best.items(), key=lambda b: (b[1], b[0] is None, b[0] or ""))[:k]
+        assert found[seed["seed"]] == want
+
+
+def test_a_larger_catalog_is_read_in_smaller_parts(spark):
+    shares = []
+    for n in (1_000, 16_000):
+        index = with_cells(_random_index(spark, n).checkpoint())
+        # The first tenth of the tracks lies at one point, which no cell can split.
+        others = index.where(F.substring("track_id", 2, 9).cast("int") >= n // 10).orderBy(F.xxhash64("track_id")).limit(50)
+        searches = others.select(F.col("name").alias("key"), *VEC, F.xxhash64("track_id").alias("_sid"), F.lit(0).alias("_sid2"))
+        searches = searches.checkpoint()
+        visits = visited_cells(searches, index, cell_boxes(index, False), 5, [], True)
+        shares.append(visits.agg(F.sum("tracks")).first()[0] / (50 * n))
+    assert shares[1] < shares[0] / 2 and shares[1] < 0.1
+
+
+def test_search_plan_has_only_equi_joins(spark):
     base = data_dir("sf0.01")
     index, scales = recommend.scaled_index(spark, base, with_scales=True)
-    seeds = recommend.listener_seeds(spark, base, scales)
-    one = search.nearest_titles(seeds, index, within_cluster=False)
-    many = search.nearest_titles(seeds, index, within_cluster=False, max_broadcast_rows=40)
-    cols = ["user_id", "rank", "name", "distance"]
-    a = sorted(map(tuple, one.select(*cols).collect()), key=repr)
-    b = sorted(map(tuple, many.select(*cols).collect()), key=repr)
-    assert a == b and len(a) > 0
-    plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    assert "Python" not in plan
+    found = nearest_titles(recommend.listener_seeds(spark, base, scales), index, within_cluster=False)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan and "Python" not in plan
