@@ -59,10 +59,6 @@ def centre_array(centres: Sequence[Sequence[float]], label: Column) -> Column:
     return F.element_at(table, label + 1)
 
 
-def unroll(vec: Column, n: int) -> list[Column]:
-    return [F.get(vec, i) for i in range(n)]
-
-
 def is_finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 

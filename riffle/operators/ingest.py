@@ -69,22 +69,35 @@ def store_documents(first: DataFrame) -> DataFrame:
     return first.select(key.alias("doc_id"), *CATALOG_COLUMNS, F.current_timestamp().alias("stored_at"))
 
 
-def absent(incoming: DataFrame, stored_ids: DataFrame, broadcast_incoming: bool) -> DataFrame:
+def absent(incoming: DataFrame, stored_ids: DataFrame) -> DataFrame:
     """Incoming tracks whose id is not stored yet.
 
     The store is only scanned (column ``id``) and semi-joined against the
-    incoming ids, which are broadcast when few; the matches, at most one per
-    incoming id, are then removed from the incoming side.
+    incoming ids; the matches, at most one per incoming id, are then removed from
+    the incoming side.  Adaptive execution broadcasts the ids when they are few.
     """
-    ids = incoming.select("id")
-    if broadcast_incoming:
-        ids = F.broadcast(ids)
-    known = stored_ids.join(ids, "id", "left_semi").select("id").distinct()
-    if broadcast_incoming:
-        known = F.broadcast(known)
+    known = stored_ids.join(incoming.select("id"), "id", "left_semi").select("id").distinct()
     return incoming.join(known, "id", "left_anti")
 
 
+def first_hits(pages: DataFrame) -> DataFrame:
+    """Each track's first search hit: earliest fetch, then term, offset and position."""
+    hits = pages.select("fetched_at", "term", "offset", F.posexplode("tracks.items").alias("position", "track"))
+    order = F.struct("fetched_at", "term", "offset", "position")
+    first = hits.where(F.col("track.id").isNotNull()).groupBy(F.col("track.id").alias("_id"))
+    first = first.agg(F.min_by("track", order).alias("track"), F.min("fetched_at").alias("stored_at"))
+    return first.select("track.*", "stored_at")
+
+
+def grow_catalog(catalog: DataFrame, pages: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Every stored document as it is, and one for each crawled track that the catalog lacks.
+
+    ``is_new`` tells them apart. A new document's key and time come from its
+    track and first hit, so a repeated run gives the same catalog.
+    """
+    new = with_features(absent(first_hits(pages), catalog.select("id")), lookups)
+    new = new.withColumn("doc_id", F.substring(F.md5("id"), 1, 24)).select(*catalog.columns)
+    return catalog.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def merge_feeds(*feeds: DataFrame) -> DataFrame:

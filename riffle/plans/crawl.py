@@ -14,8 +14,6 @@ from riffle.schema import TRACK_MESSAGE
 from riffle.sources.tables import read_table
 from riffle.streaming.io import TopicSource, replay, read_batches, read_stream, run_to_end, write_batch
 
-MAX_BROADCAST_IDS = 1_000_000
-
 
 def search_hit_feed(spark: SparkSession, base: str, sink: TopicSink | None = None) -> DataFrame:
     """The first 1,000 hits per search term with their latest features, published as track messages.
@@ -52,11 +50,10 @@ def start_catalog_ingest(spark: SparkSession, source: TopicSource, store: str, c
     def ingest(df: DataFrame, batch_id: int) -> None:
         incoming = first_per_id(track_messages(df)).persist()
         try:
-            n = incoming.count()
-            if n == 0:
+            if incoming.isEmpty():
                 return
             stored = read_batches(spark, store, catalog_schema()).where(F.col("batch") < batch_id).select("id")
-            new = absent(incoming, stored, broadcast_incoming=n <= MAX_BROADCAST_IDS)
+            new = absent(incoming, stored)
             write_batch(store_documents(new), store, batch_id)
         finally:
             incoming.unpersist()
