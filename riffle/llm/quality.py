@@ -3,7 +3,8 @@
 The ratio compares two multinomials over hashed byte n-grams. One is fitted to
 trusted documents, the other to the whole corpus. A document's score is its mean
 log ratio per n-gram, so its length does not matter, and documents below a fixed
-threshold are rejected.
+threshold are rejected. The trusted counts are smoothed with the corpus's own
+shares, so the less trusted text there is, the nearer all scores are to 0.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ GRAM = 4  # bytes of an n-gram
 BUCKETS = 1 << 16
 TRUSTED_DOCUMENTS = 20_000  # the target multinomial is fitted to at most so many trusted documents
 LEAST_SCORE = -0.6  # nats per n-gram; junk lies below -1, and clean texts of rare languages above -0.3
+PRIOR = 10  # n-grams, spread like the corpus, that are added to the trusted ones for each bucket these have; fewer reject a language they lack
 LEAST_WORDS = 50
 MOST_REPEATED = 0.5  # share of words in repeated three-word windows
 PIECE = 1 << 20  # bytes of a text that are hashed at once
@@ -66,12 +68,13 @@ def count_grams(docs: DataFrame, trusted: DataFrame, id: str, text: str) -> Data
 
 
 def log_ratios(counts: DataFrame) -> np.ndarray:
-    """Log of target over corpus probability per bucket, with one added to every count."""
-    table = np.zeros((2, BUCKETS))
+    """Log of target over corpus probability per bucket; zero everywhere without trusted text."""
+    target, corpus = np.zeros((2, BUCKETS))
     for row in counts.collect():  # at most BUCKETS rows
-        table[:, row["bucket"]] = row["target"], row["corpus"]
-    shares = np.log((table + 1) / (table.sum(axis=1, keepdims=True) + BUCKETS))
-    return shares[0] - shares[1]
+        target[row["bucket"]], corpus[row["bucket"]] = row["target"], row["corpus"]
+    expected = (corpus + 1) / (corpus.sum() + BUCKETS)
+    prior = PRIOR * max(1, np.count_nonzero(target))
+    return np.log((target / expected + prior) / (target.sum() + prior))
 
 
 def trusted_sample(labels: DataFrame, id: str = "doc_id", quality: str = "quality") -> DataFrame:
@@ -86,8 +89,8 @@ def judge_quality(
     """The ``keep`` columns (by default the id), counts, ``score``, ``base_failed`` and ``kept`` of every document.
 
     Null and empty texts have no words and fail the length rule. Texts without an
-    n-gram score 0. Without labels the score only measures distance from the
-    corpus itself. Repeated rows and null ids give a row each.
+    n-gram score 0. Without trusted labels every score is 0, and the counts alone
+    decide. Repeated rows and null ids give a row each.
     """
     ratios = docs.sparkSession.sparkContext.broadcast(log_ratios(count_grams(docs, trusted_sample(labels, id), id, text)))
 
