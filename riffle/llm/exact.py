@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riffle.llm.rows import number_rows
 from riffle.llm.texts import SPACES, as_bytes, slices
 from riffle.operators.sinks import materialize
 
@@ -25,9 +26,10 @@ BLOCK = 8192  # bytes of normalised text
 _CONTINUATION = bytes(range(0x80, 0xC0))  # bytes that do not start a code point
 
 
-def cut_blocks(docs: DataFrame, id: str, text: str) -> DataFrame:
+def cut_blocks(docs: DataFrame, id: str, text: str, row: Column | None = None) -> DataFrame:
     """The blocks of every document by ``place``. The first one carries what the result needs of the document."""
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    row = F.monotonically_increasing_id() if row is None else row
+    rows = docs.select(row.alias("row"), F.col(id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,9 +104,9 @@ def name_values(pieces: DataFrame, step: str) -> DataFrame:
     return renamed.withColumn("name", F.coalesce("_first", "name")).drop("_name", "_first")
 
 
-def identify(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
+def identify(docs: DataFrame, id: str = "doc_id", text: str = "text", row: Column | None = None) -> DataFrame:
     """One row per document with its identity, ``level`` and ``name``, equal for equal texts alone."""
-    names = name_values(cut_blocks(docs, id, text), "blocks")
+    names = name_values(cut_blocks(docs, id, text, row), "blocks")
     about = names.where("place = 0").select("row", "doc_id", "n_chars", "text_sha256")
     pieces, level = names.select("row", "place", "name"), 0
     done = None
@@ -125,6 +127,17 @@ def identify(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFra
         pieces = name_values(pairs.select("row", "place", value.alias("value")), f"level-{level}")
 
 
+def judge_copies(docs: DataFrame, id: str, text: str, row: Column | None = None) -> DataFrame:
+    """The columns of ``group_copies`` and the ``row`` key of every document."""
+    named = materialize(identify(docs, id, text, row), "identities")
+    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
+    groups = named.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
+    groups = groups.select("level", "name", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+    return named.join(groups, ["level", "name"]).select(
+        "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
+    )
+
+
 def group_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: the ``keep_id`` of its group of equal texts, the group's size, and whether it is ``kept``.
 
@@ -132,16 +145,11 @@ def group_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Dat
     original text stays, then the smallest id; a null id comes last, and of
     repeated rows just one stays. Null counts as empty.
     """
-    named = materialize(identify(docs, id, text), "identities")
-    best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
-    groups = named.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
-    groups = groups.select("level", "name", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
-    return named.join(groups, ["level", "name"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
-    )
+    return judge_copies(docs, id, text).drop("row")
 
 
 def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose text a kept row has; ids must be unique."""
-    dropped = group_copies(docs, id, text).where("not kept").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id) == F.col("_dropped"), "left_anti")
+    """The rows of ``docs`` that ``group_copies`` keeps: one of each group, whether ids repeat or are null."""
+    rows = number_rows(docs, id, text)
+    dropped = judge_copies(rows, "doc_id", "text", F.col("row")).where("not kept").select(F.col("row").alias("_dropped"))
+    return rows.join(dropped, F.col("row") == F.col("_dropped"), "left_anti").select("document.*")

@@ -17,10 +17,11 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffle.llm.components import components
+from riffle.llm.rows import number_rows
 from riffle.llm.texts import map_texts
 from riffle.operators.sinks import materialize
 
@@ -48,13 +49,13 @@ def fingerprint(text: bytes, shingle: int) -> int:
     return sum(1 << k for k in np.flatnonzero(2 * ones > len(hashes)).tolist())
 
 
-def fingerprints(docs: DataFrame, shingle: int, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The 64-bit fingerprint of every document, as a signed number."""
+def fingerprints(docs: DataFrame, shingle: int, keep: list[str], text: str = "text") -> DataFrame:
+    """The ``keep`` columns and the 64-bit fingerprint of every document, as a signed number."""
 
     def start():
         return lambda texts: [np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64).tolist()]
 
-    return map_texts(docs, text, [id], "fingerprint long", start)
+    return map_texts(docs, text, keep, "fingerprint long", start)
 
 
 def syndrome(pattern: int) -> int:
@@ -156,6 +157,22 @@ def link_near(prints: DataFrame, most_bits: int) -> DataFrame:
     return split_anchors(visits).groupBy("anchor", "row", "column").applyInArrow(compare, "a long, b long")
 
 
+def add_first(prints: DataFrame, first: Column, most_bits: int) -> DataFrame:
+    """Adds the least ``first`` among all documents that each one's ``fingerprint`` is linked to, over any number of steps."""
+    if not 0 <= most_bits < 3 * len(BLOCKS):
+        raise ValueError("most_bits must be from 0 to 8")
+    prints = materialize(prints, "fingerprints")
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(first).alias("least")), "distinct-fingerprints")
+    linked = components(link_near(distinct.select("fingerprint"), most_bits))
+    stars = linked.select("node", "root").union(linked.select(F.col("root"), F.col("root")).distinct())
+    member = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
+    )
+    roots = member.groupBy("root").agg(F.min("least").alias("first")).withColumnRenamed("root", "_root")
+    named = member.join(roots, F.col("root") == F.col("_root")).select(F.col("fingerprint").alias("_fingerprint"), "first")
+    return prints.join(named, F.col("fingerprint") == F.col("_fingerprint")).drop("_fingerprint")
+
+
 def group_near_copies(
     docs: DataFrame, shingle: int = 4, most_bits: int = 4, id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -165,23 +182,15 @@ def group_near_copies(
     ids count as larger than any other. Repeated rows give a row each; other
     columns are left out.
     """
-    if not 0 <= most_bits < 3 * len(BLOCKS):
-        raise ValueError("most_bits must be from 0 to 8")
-    prints = materialize(fingerprints(docs, shingle, id, text).withColumnRenamed(id, "doc_id"), "fingerprints")
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    linked = components(link_near(distinct.select("fingerprint"), most_bits))
-    stars = linked.select("node", "root").union(linked.select(F.col("root"), F.col("root")).distinct())
-    member = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left").select(
-        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
-    )
-    roots = member.groupBy("root").agg(F.min("least").alias("component_id")).withColumnRenamed("root", "_root")
-    named = member.join(roots, F.col("root") == F.col("_root")).select(F.col("fingerprint").alias("_fingerprint"), "component_id")
-    return prints.join(named, F.col("fingerprint") == F.col("_fingerprint")).select(
-        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    prints = fingerprints(docs, shingle, [id], text).withColumnRenamed(id, "doc_id")
+    return add_first(prints, F.col("doc_id"), most_bits).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id")
     )
 
 
 def drop_near_copies(docs: DataFrame, shingle: int = 4, most_bits: int = 4, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The rows of ``docs`` with the smallest id of each group of near-copies; ids must be unique."""
-    dropped = group_near_copies(docs, shingle, most_bits, id, text).where("doc_id != component_id").select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, F.col(id) == F.col("_dropped"), "left_anti")
+    """One row of ``docs`` for each group of near-copies: that with the smallest id. Null ids come last, and ids may repeat."""
+    rows = number_rows(docs, id, text)
+    judged = add_first(fingerprints(rows, shingle, ["row", "doc_id"]), F.struct(F.col("doc_id").isNull(), "doc_id", "row"), most_bits)
+    dropped = judged.where("row != first.row").select(F.col("row").alias("_dropped"))
+    return rows.join(dropped, F.col("row") == F.col("_dropped"), "left_anti").select("document.*")
