@@ -21,44 +21,65 @@ PHRASES = {
     "cc-by-nc": "cc by nc",
 }
 
-# Short notices that files carry, by licence.
+
+def gpl_notices(version: int) -> list[str]:
+    """The ways to name a version of the GPL, mostly without the words that sentences put around them."""
+    return [
+        f"this work is licensed under the gnu general public license version {version}",
+        f"gnu general public license version {version}", f"gnu general public license {version} 0", f"gnu general public license v{version}",
+        f"gnu general public license v {version}", f"license gpl version {version}",
+        f"version {version} of the gnu general public license", f"gnu gpl version {version}", f"gnu gpl v{version}", f"gnu gpl {version} 0",
+        f"the gpl version {version}", f"under gpl version {version}", f"the gpl v{version}", f"under gpl v{version}", f"under the gplv{version}",
+        f"licensed under gplv{version}", f"released under gplv{version}", f"gpl {version} 0", f"license gpl v{version}",
+    ]
+
+
+# What tells each licence's notices from other text, by licence. Short ones leave out how a sentence
+# begins ("this program is licensed under"), and have to be found whole.
 TEMPLATES = {
     "mit": [
-        "released under the mit license",
+        "licensed under the mit", "released under the mit", "licensed under mit", "released under mit", "license identifier mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated"
         " documentation files to deal in the software without restriction including without limitation the rights to"
         " use copy modify merge publish distribute sublicense and or sell copies of the software",
     ],
     "apache-2": [
-        "licensed under the apache license version 2 0",
+        "apache license version 2", "apache license 2 0", "apache license v2", "apache software license 2 0", "apache 2 0",
         "you may not use this file except in compliance with the license you may obtain a copy of the license at"
         " http www apache org licenses license 2 0",
     ],
-    "gpl-2": ["this work is licensed under the gnu general public license version 2"],
-    "gpl-3": ["this work is licensed under the gnu general public license version 3"],
+    "gpl-2": gpl_notices(2),
+    "gpl-3": gpl_notices(3),
     "gpl": [
         "this program is free software you can redistribute it and or modify it under the terms of the gnu general"
         " public license as published by the free software foundation",
     ],
-    "lgpl": ["under the terms of the gnu lesser general public license as published by the free software foundation"],
+    "lgpl": ["gnu lesser general public license", "gnu library general public license", "under the lgpl", "lgpl version 2", "lgpl version 3", "lgpl 2 1", "lgpl 3 0"],
     "bsd": [
         "redistribution and use in source and binary forms with or without modification are permitted provided that"
         " the following conditions are met",
+        "under the bsd license", "under a bsd license", "under bsd license", "bsd 2 clause", "bsd 3 clause", "2 clause bsd", "3 clause bsd",
+        "under a bsd style license",
     ],
-    "mpl-2": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
+    "mpl-2": ["mozilla public license v 2", "mozilla public license v2", "mozilla public license version 2", "mozilla public license 2 0", "mpl 2 0"],
     "isc": [
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby"
         " granted",
+        "under the isc license", "under isc license", "license identifier isc",
     ],
-    "cc-by-nc": ["licensed under cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
-    "cc-by-sa": ["licensed under cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
-    "cc-by": ["licensed under cc by 4 0", "creative commons attribution 4 0 international license"],
-    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "cc-by-nc": ["cc by nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"],
+    "cc-by": [
+        *[f"cc by {v} 0" for v in (1, 2, 3, 4)], "cc by 2 5", *[f"creative commons attribution {v} 0" for v in (1, 2, 3, 4)],
+        "creative commons attribution 2 5", "creative commons attribution license", "creative commons attribution international",
+    ],
+    "unlicense": ["free and unencumbered software released into the public domain", "under the unlicense", "license identifier unlicense"],
 }
 
 LEAST_MATCH = 3  # words of a match that can join a chain
 LARGEST_GAP = 6  # words of the file between two matches of a chain
 LEAST_COVER = 0.85  # share of a template's words that a chain must cover
+SHORT = 12  # words of a template that has to be covered whole, since any word may be its name or version
 
 # Keeps digits, letters and all bytes of non-ASCII characters, lower-cases A-Z, and blanks the rest.
 _WORDS = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -166,21 +187,28 @@ class Templates:
         return places, best
 
     def chain(self, state: int, size: int, end: int, chains: dict, best: dict) -> None:
-        """Puts a match of ``size`` words before ``end`` into the chains of the templates that have it."""
-        for template, last in self.at[state]:
-            label = self.labels[template]
-            if label is None:
-                continue
-            covered, first, before, place = chains.get(template, (0, 0, -LARGEST_GAP, -1))
-            fresh = min(size, end - before, last - place)  # words not covered yet
-            if fresh > 0 and covered and end - fresh - before <= LARGEST_GAP:
-                chain = (covered + fresh, first, end, last)
-            else:
-                chain = (size, end - size, end, last)
-            chains[template] = chain
-            cover = chain[0] / self.sizes[template]
-            if cover > best.get(label, (0,))[0]:
-                best[label] = (cover, chain[1], end)
+        """Puts a match of ``size`` words before ``end`` into the chains of the templates that have it, or its last words."""
+        done: set[int] = set()
+        while size >= LEAST_MATCH:
+            found = [(t, last) for t, last in self.at[state] if t not in done and self.labels[t] is not None]
+            for template, last in found:
+                covered, first, before, place = chains.get(template, (0, 0, -LARGEST_GAP, -1))
+                fresh = min(size, end - before, last - place)  # words not covered yet
+                if fresh > 0 and covered and end - fresh - before <= LARGEST_GAP:
+                    chain = (covered + fresh, first, end, last)
+                else:
+                    chain = (size, end - size, end, last)
+                chains[template] = chain
+                cover = chain[0] / self.sizes[template]
+                if cover < 1 and self.sizes[template] <= SHORT:
+                    cover /= 2
+                # Of equal covers the first one counts, from its first word on.
+                label = self.labels[template]
+                if label not in best or (-cover, chain[1]) < (-best[label][0], best[label][1]):
+                    best[label] = (cover, chain[1], end)
+            done.update(t for t, _ in found)
+            state = self.link[state]
+            size = self.length[state]
 
 
 @lru_cache(maxsize=1)
