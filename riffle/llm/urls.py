@@ -48,7 +48,22 @@ SITES = [
     Rule.for_site("block", "net", "/fr/"),
 ]
 # Words in host names that mark sites without prose worth training on.
-WORDS = [Rule.for_word("block", w) for w in ("spam", "ads", "adult", "casino", "porn", "xxx", "torrent", "warez", "malware", "phishing", "doorway", "linkfarm")]
+SPAM_WORDS = {
+    "advertising": "ads adserver adservice clickbait doorway linkfarm popunder spam",
+    "adult": "adult camgirls camsex erotic erotica escort escorts hentai milf nude nudes porn porno pornos sex sexcam sexcams xxx",
+    "betting": (
+        "baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers casino casinos gamble gambling jackpot jackpots lotto"
+        " poker roulette slot slots sportsbook sportsbooks wager wagers"
+    ),
+    "pharmacy": (
+        "cialis drugstore kamagra levitra meds pharmacies pharmacy phentermine pill pills steroids tadalafil tramadol viagra xanax"
+    ),
+    "money": "cashadvance giveaway giveaways payday",
+    "fakes": "counterfeit knockoff knockoffs replica replicas",
+    "piracy": "keygen keygens nulled serialz torrent torrents warez",
+    "fraud": "malware phishing scam scams",
+}
+WORDS = [Rule.for_word("block", word) for words in SPAM_WORDS.values() for word in words.split()]
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule] | None = None, id: str = "page_id", url: str = "url") -> DataFrame:
