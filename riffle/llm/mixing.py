@@ -3,8 +3,10 @@
 Each source gets a target in words. Where it exceeds the source's size, every
 document is taken whole once or more. The rest is a sample without replacement:
 each document draws a random number, and documents are ranked by the odds of that
-number over the odds of inclusion, which differ by source. The lowest ranks are
-taken until the source's words are reached, so sample sizes are fixed, not random.
+number over the odds of inclusion. These differ by source only, so within a source
+the order is plainly random and every document is as likely as any other. The lowest
+ranks are taken until the source's words are reached, so sample sizes are fixed, not
+random. A source that whole copies fill to its target is not ranked.
 """
 
 from __future__ import annotations
@@ -69,7 +71,8 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
     sources = sources.withColumn("copies", copies).withColumn("rest", rest)
     sources = sources.withColumn("inclusion_odds", odds(F.col("rest") / F.greatest("source_size", F.lit(1))))
 
-    ranked = with_source(sizes, sources).withColumn("rank", rank(odds(F.col("draw")) / F.col("inclusion_odds")))
+    # Less than half a word has no room for one more document.
+    ranked = with_source(sizes, sources.where("rest >= 0.5")).withColumn("rank", rank(odds(F.col("draw")) / F.col("inclusion_odds")))
     ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * RANK_BUCKETS)).select("source", "bucket", "rank", "size", "rest")
     buckets = ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
