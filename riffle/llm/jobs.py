@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riffle.llm import bpe, exact, licenses, mixing, quality, repeats, simhash, tokenfile, urls, webpages
+from riffle.llm import bpe, exact, licenses, mixing, phrases, quality, repeats, simhash, tokenfile, urls, webpages
 from riffle.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every web page."""
     return webpages.extract_text(read_table(spark, base, "pages"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The phrases of each language whose words hold together best."""
+    return phrases.find_phrases(read_table(spark, base, "documents"))

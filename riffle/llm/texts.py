@@ -16,15 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 # The white space that separates words: bytes.split() and bytes.strip() use the same six.
 SPACES = b" \t\n\v\f\r"
 SLICE_BYTES = 4 << 20
+LONGEST_KEPT = 64
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Parts of ``batch`` with at most ``SLICE_BYTES`` of text each, or one row if that is longer."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with at most ``size`` bytes of text each, or one row if that is longer."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0)
     ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
     start = 0
     while start < batch.num_rows:
-        limit = (ends[start - 1] if start else 0) + SLICE_BYTES
+        limit = (ends[start - 1] if start else 0) + size
         stop = max(start + 1, int(np.searchsorted(ends, limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
@@ -61,16 +62,22 @@ def map_texts(
 
 
 class Cache(dict):
-    """A dictionary that computes what it lacks and starts afresh when full."""
+    """A dictionary that computes what it lacks and starts afresh when full.
+
+    Keys longer than ``LONGEST_KEPT`` are computed each time. They are rarely
+    met again, and a cache of a fixed number of them has no bound in bytes.
+    """
 
     def __init__(self, compute: Callable, size: int = 1 << 20):
         super().__init__()
         self.compute, self.size = compute, size
 
     def __missing__(self, key):
-        if len(self) >= self.size:
-            self.clear()
-        value = self[key] = self.compute(key)
+        value = self.compute(key)
+        if len(key) <= LONGEST_KEPT:
+            if len(self) >= self.size:
+                self.clear()
+            self[key] = value
         return value
 
 
