@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riffle.llm import bpe, exact, licenses, mixing, phrases, quality, repeats, simhash, tokenfile, urls, webpages
+from riffle.llm import bpe, exact, licenses, mixing, phrases, privacy, quality, repeats, simhash, tokenfile, urls, webpages
 from riffle.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def collocations(spark: SparkSession, base: str) -> DataFrame:
     """The phrases of each language whose words hold together best."""
     return phrases.find_phrases(read_table(spark, base, "documents"))
+
+
+def personal_data(spark: SparkSession, base: str) -> DataFrame:
+    """Where every document holds personal data."""
+    return privacy.span_digests(read_table(spark, base, "documents"))
