@@ -6,6 +6,8 @@ index. A repeat of at least WINDOW words holds a whole indexed block of any
 document it stands in, so no repeat is missed. Each hit is then extended: the
 windows of WINDOW words around it are compared with those around all other
 hits, and what they cover together is the maximal repeat.
+Repeated windows come back to their texts as hashes, not as places, so rows that
+share an id each lose their own repeats alone.
 
 Both comparisons meet by hash in buckets. Hashes travel packed, sorted and in a
 few bytes each, and a slice of documents sends each common one just once.
@@ -27,9 +29,11 @@ WINDOW = 50  # words of the shortest repeat
 BLOCK = WINDOW // 2  # any WINDOW words hold a whole block, wherever it starts
 KEY_BITS = 24  # bits of a block's hash beside its bucket; equal keys of different blocks only cost time
 COMMON = 8  # times that a slice sends the same key before it settles the matter itself
-LAST = (1 << 63) - 1  # stands for a null id, which is larger than any other
+GROUP_BYTES = 64 << 20  # text for each bucket of hashes
+NULLS = (1 << 63) - (1 << 20)  # from here on, numbers stand for null ids, which are larger than any other
 
 PACKED = "bucket long, least long, keys binary, ids binary, notes binary"
+NO_NOTES = np.zeros(0, np.uint64)
 
 
 def squeeze(values: np.ndarray) -> bytes:
@@ -45,7 +49,7 @@ def unsqueeze(data: bytes) -> np.ndarray:
     return out.view("<u8").ravel()
 
 
-def pack(hashes: np.ndarray, ids: np.ndarray, notes: np.ndarray, bits: int) -> Iterator[tuple]:
+def pack(hashes: np.ndarray, ids: np.ndarray, bits: int, notes: np.ndarray = NO_NOTES) -> Iterator[tuple]:
     """Rows of ``PACKED`` for sorted hashes, one per bucket of their top ``bits``."""
     buckets = (hashes >> np.uint64(64 - bits)).astype(np.int64)
     cuts = np.flatnonzero(np.diff(buckets)) + 1
@@ -59,7 +63,7 @@ def pack(hashes: np.ndarray, ids: np.ndarray, notes: np.ndarray, bits: int) -> I
 
 
 def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, ids and notes of all rows of a bucket, sorted by hash and id."""
+    """Hashes, ids and notes (if any) of all rows of a bucket, sorted by hash and id."""
     hashes, ids, notes = [], [], []
     for least, k, i, n in zip(*(group[c].to_pylist() for c in ("least", "keys", "ids", "notes"))):
         hashes.append(np.cumsum(unsqueeze(k[8:]), dtype=np.uint64) + np.frombuffer(k, "<u8", 1))
@@ -67,7 +71,7 @@ def unpack(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         notes.append(unsqueeze(n))
     hashes, ids, notes = map(np.concatenate, (hashes, ids, notes))
     order = np.lexsort((ids, hashes))
-    return hashes[order], ids[order], notes[order]
+    return hashes[order], ids[order], notes[order] if len(notes) else notes
 
 
 def runs(hashes: np.ndarray) -> np.ndarray:
@@ -81,12 +85,19 @@ def packed_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], names=["bucket", "least", "keys", "ids", "notes"])
 
 
-def settled(hashes: np.ndarray, ids: np.ndarray, notes: np.ndarray) -> Iterator[tuple]:
+def settled(hashes: np.ndarray, ids: np.ndarray) -> Iterator[tuple]:
     """A row for what a slice has decided by itself; its negative bucket passes it through."""
     if len(ids):
         least = int(ids.min())
         bucket = -1 - int(hashes[0] % np.uint64(1 << 20))
-        yield bucket, least, hashes.astype("<u8").tobytes(), squeeze((ids - least).astype(np.uint64)), squeeze(notes)
+        yield bucket, least, hashes.astype("<u8").tobytes(), squeeze((ids - least).astype(np.uint64)), squeeze(NO_NOTES)
+
+
+def unsettle(group: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and ids of ``settled`` rows."""
+    hashes = np.concatenate([np.frombuffer(k, "<u8") for k in group["keys"].to_pylist()])
+    ids = [unsqueeze(i).astype(np.int64) + least for i, least in zip(group["ids"].to_pylist(), group["least"].to_pylist())]
+    return hashes, np.concatenate(ids)
 
 
 def hit_blocks(docs: DataFrame, bits: int) -> DataFrame:
@@ -119,14 +130,13 @@ def hit_blocks(docs: DataFrame, bits: int) -> DataFrame:
                 candidates = np.flatnonzero(common & indexed)
                 speaks[candidates[np.unique(run[candidates], return_index=True)[1]]] = True
                 sent = ~common | speaks
-                rows = [*pack(keys[sent], ids[sent], indexed[sent].astype(np.uint64), bits)]
-                rows += settled(keys[common], ids[common], indexed[common].astype(np.uint64))
+                rows = [*pack(keys[sent], ids[sent], bits, indexed[sent].astype(np.uint64))]
+                rows += settled(keys[common], ids[common])
                 yield packed_batch(rows)
 
     def meet(group: pa.Table) -> pa.Table:
         if group["bucket"][0].as_py() < 0:
-            keys = np.concatenate([np.frombuffer(k, "<u8") for k in group["keys"].to_pylist()])
-            ids = np.concatenate([unsqueeze(i).astype(np.int64) + n for i, n in zip(group["ids"].to_pylist(), group["least"].to_pylist())])
+            keys, ids = unsettle(group)
         else:
             keys, ids, indexed = unpack(group)
             starts = runs(keys)
@@ -138,15 +148,22 @@ def hit_blocks(docs: DataFrame, bits: int) -> DataFrame:
     return docs.mapInArrow(probe, PACKED).groupBy("bucket").applyInArrow(meet, "doc_id long, key long")
 
 
+def loses(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which of the sorted windows also stand in a document with a smaller id."""
+    starts = runs(hashes)
+    least = np.repeat(ids[starts], np.diff(np.append(starts, len(hashes))))
+    return (least < ids) & (least < NULLS)
+
+
 def repeated_windows(hit_docs: DataFrame, bits: int) -> DataFrame:
-    """``doc_id`` and ``place`` of every window whose words also start in a document with a smaller id."""
+    """``doc_id`` and ``window``, the hash of every window whose words also start in a document with a smaller id."""
     drop = np.uint64(64 - bits - KEY_BITS)
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
-                found, ids, places = [], [], []
+                found, ids = [], []
                 for row, (doc_id, hits) in enumerate(zip(part["doc_id"].to_pylist(), part["hits"])):
                     if not hits.is_valid:
                         continue
@@ -158,33 +175,27 @@ def repeated_windows(hit_docs: DataFrame, bits: int) -> DataFrame:
                     edge = np.zeros(len(whole) + WINDOW + 1, np.int64)
                     np.add.at(edge, np.maximum(hit - (WINDOW - BLOCK), 0), 1)
                     np.add.at(edge, hit + 1, -1)
-                    near = np.flatnonzero(np.cumsum(edge)[: len(whole)] > 0)
-                    found.append(whole[near])
-                    ids.append(np.full(len(near), doc_id))
-                    places.append(near.astype(np.uint64))
+                    found.append(np.unique(whole[np.cumsum(edge)[: len(whole)] > 0]))
+                    ids.append(np.full(len(found[-1]), doc_id))
                 if not found:
                     continue
-                found, ids, places = map(np.concatenate, (found, ids, places))
+                found, ids = map(np.concatenate, (found, ids))
                 order = np.lexsort((ids, found))
-                found, ids, places = found[order], ids[order], places[order]
+                found, ids = found[order], ids[order]
                 # The smallest document of the slice speaks for a window; the others have lost it already.
-                starts = runs(found)
-                lost = np.repeat(ids[starts], np.diff(np.append(starts, len(found)))) < ids
-                rows = [*pack(found[~lost], ids[~lost], places[~lost], bits), *settled(found[lost], ids[lost], places[lost])]
-                yield packed_batch(rows)
+                lost = loses(found, ids)
+                yield packed_batch([*pack(found[~lost], ids[~lost], bits), *settled(found[lost], ids[lost])])
 
     def meet(group: pa.Table) -> pa.Table:
         if group["bucket"][0].as_py() < 0:
-            ids = np.concatenate([unsqueeze(i).astype(np.int64) + n for i, n in zip(group["ids"].to_pylist(), group["least"].to_pylist())])
-            places = np.concatenate([unsqueeze(n) for n in group["notes"].to_pylist()])
+            found, ids = unsettle(group)
         else:
-            found, ids, places = unpack(group)
-            starts = runs(found)
-            lost = np.repeat(ids[starts], np.diff(np.append(starts, len(found)))) < ids
-            ids, places = ids[lost], places[lost]
-        return pa.table({"doc_id": pa.array(ids, pa.int64()), "place": pa.array(places.astype(np.int32), pa.int32())})
+            found, ids, _ = unpack(group)
+            lost = loses(found, ids)
+            found, ids = found[lost], ids[lost]
+        return pa.table({"doc_id": pa.array(ids, pa.int64()), "window": pa.array(found.view(np.int64), pa.int64())})
 
-    return hit_docs.mapInArrow(extend, PACKED).groupBy("bucket").applyInArrow(meet, "doc_id long, place int")
+    return hit_docs.mapInArrow(extend, PACKED).groupBy("bucket").applyInArrow(meet, "doc_id long, window long")
 
 
 def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -192,7 +203,8 @@ def remove_repeats(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
     A word goes if WINDOW consecutive words around it also stand in a document
     with a smaller id. Rows that share an id do not take words from each other,
-    and a null id is larger than any other. Null and empty texts have no words.
+    and a null id is larger than any other (ids from ``NULLS`` on count as null).
+    Null and empty texts have no words.
     """
     return _without_repeats(docs, id, text, "kept string", lambda kept: kept)
 
@@ -203,14 +215,18 @@ def repeat_digests(docs: DataFrame, id: str = "doc_id", text: str = "text") -> D
 
 
 def _without_repeats(docs: DataFrame, id: str, text: str, field: str, finish) -> DataFrame:
+    size = docs.agg(F.sum(F.octet_length(F.col(text).cast("string")))).first()[0] or 0
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bits = (2 * parts).bit_length()
-    rows = docs.select(F.coalesce(F.col(id).cast("long"), F.lit(LAST)).alias("doc_id"), F.col(text).cast("string").alias("text"))
+    bits = max(2 * parts, size // GROUP_BYTES).bit_length()
+    # Null ids get one of many numbers, so that their rows do not meet in one task.
+    number = F.coalesce(F.col(id).cast("long"), NULLS + F.pmod(F.xxhash64(text), F.lit((1 << 20) - 1)))
+    rows = docs.select(number.alias("doc_id"), F.col(text).cast("string").alias("text"))
     hits = hit_blocks(rows, bits).groupBy("doc_id").agg(F.collect_set("key").alias("hits"))
     # Both joins deal the texts out alike, so Spark shuffles them once.
-    lost = repeated_windows(rows.join(hits, "doc_id", "left"), bits).groupBy("doc_id").agg(F.collect_set("place").alias("lost"))
+    lost = repeated_windows(rows.join(hits, "doc_id", "left"), bits).groupBy("doc_id").agg(F.collect_set("window").alias("lost"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashed = WordHashes()
         for batch in batches:
             for part in slices(batch, "text"):
                 out = []
@@ -218,15 +234,14 @@ def _without_repeats(docs: DataFrame, id: str, text: str, field: str, finish) ->
                     words, removed = text.split(), 0
                     total = len(words)
                     if lost.is_valid:
-                        places = lost.values.to_numpy()
-                        places = places[places <= total - WINDOW]
+                        places = np.flatnonzero(np.isin(windows(hashed(words), WINDOW), lost.values.to_numpy().view(np.uint64)))
                         edge = np.zeros(total + 1, np.int64)
                         np.add.at(edge, places, 1)
                         np.add.at(edge, places + WINDOW, -1)
                         stays = np.cumsum(edge)[:total] == 0
                         words = [w for w, s in zip(words, stays.tolist()) if s]
                         removed = total - len(words)
-                    out.append((None if doc_id == LAST else doc_id, total, removed, finish(b" ".join(words))))
+                    out.append((None if doc_id >= NULLS else doc_id, total, removed, finish(b" ".join(words))))
                 kinds = (pa.int64(), pa.int64(), pa.int64(), pa.string())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), kinds)], names=["doc_id", "n_words", "n_removed", field.split()[0]])
 
