@@ -139,6 +139,16 @@ def read_segments(content: bytes) -> Iterator[tuple[list[int | None], np.ndarray
         yield [None if m else n for n, m in zip(numbers.tolist(), missing)], ends, ids
 
 
+def count_ids(content: bytes) -> int:
+    """How many ids a file holds, by the headers of its segments."""
+    at = total = 0
+    while at < len(content):
+        documents, ids, words, blocks, escapes = np.frombuffer(content, "<u4", 5, at + len(MAGIC)).tolist()
+        total += ids
+        at += len(MAGIC) + 20 + 13 * documents + 4 * blocks + 8 * (escapes + words) + 1
+    return total
+
+
 def write_token_files(
     docs: DataFrame, path: str, end_id: int, tokenizer: str | None = None, id: str = "doc_id", text: str = "text"
 ) -> None:
@@ -168,7 +178,7 @@ def write_token_files(
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per document of the files under ``path``: its ids' CRC-32, their count, and ``start``, the ids before it."""
+    """One row per document of the files under ``path``: its ids' CRC-32, their count, and ``start``, the ids of all documents before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -188,23 +198,38 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
     rows = files.mapInArrow(run, "path string, doc_id long, before long, n_tokens long, ids_crc32 long")
-    return rows
+    placed = rows.join(file_offsets(file_sizes(files)), "path")
+    return placed.select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def place_documents(rows: DataFrame) -> DataFrame:
-    """Adds each document's ``start`` over all files to what ``read_token_files`` returns."""
-    sizes = rows.groupBy("path").agg(F.sum("n_tokens").alias("ids"))
-    # One small row per file; names ascend with the documents.
+def file_sizes(files: DataFrame) -> DataFrame:
+    """``path`` and ``ids``, the number of ids, of each token file."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts = [count_ids(content.as_py()) for content in batch.column("content")]
+            yield pa.RecordBatch.from_arrays([batch.column("path"), pa.array(counts, pa.int64())], names=["path", "ids"])
+
+    return files.mapInArrow(run, "path string, ids long")
+
+
+def file_offsets(sizes: DataFrame) -> DataFrame:
+    """How many ids lie in the files before each one: ``path`` and ``offset``.
+
+    There is one small row per file. File names ascend with the documents, first by task and then by file of the task.
+    """
     name = F.element_at(F.split("path", "/"), -1)
-    order = Window.orderBy(F.regexp_extract(name, r"part-(\d+)", 1).cast("long"), F.regexp_extract(name, r"-c(\d+)", 1).cast("long"))
-    offsets = sizes.select("path", (F.sum("ids").over(order) - F.col("ids")).alias("offset"))
-    placed = rows.join(offsets, "path")
-    return placed.select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    order = Window.orderBy(F.regexp_extract(name, r"^part-(\d+)", 1).cast("long"), F.regexp_extract(name, r"-c(\d+)\.[^-]*$", 1).cast("long"))
+    return sizes.select("path", (F.sum("ids").over(order) - F.col("ids")).alias("offset"))
 
 
 def token_file_index(docs: DataFrame, end_id: int = 2, tokenizer: str | None = None, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Writes token files to the shared folder and reads back where each document lies in them."""
+    """Writes token files to the shared folder and reads back where each document lies in them.
+
+    Every row gives one row, whatever its id; for those without one, and for those
+    that share one, see ``write_token_files``. No rows give no rows.
+    """
     spark = docs.sparkSession
     path = workspace.fresh(spark, "tokens", "files")
     write_token_files(docs, path, end_id, tokenizer, id, text)
-    return place_documents(read_token_files(spark, path))
+    return read_token_files(spark, path)
