@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riffle.llm.texts import Cache, as_bytes, slices
+from riffle.llm.texts import Cache, as_bytes, mix, slices
 from riffle.operators.sinks import materialize
 
 LEAST_COUNT = 10
@@ -38,7 +38,6 @@ COUNTED_BYTES = 8 << 20
 ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r\t", b"\n" * 10 + b" ")
 END, EMPTY = 0, 1
 SIGNS = {b"\n": END, b"": EMPTY}
-MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens(texts: list[bytes]) -> list[bytes]:
@@ -63,12 +62,6 @@ def language_mask(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(lang, seed=1))
 
 
-def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """One hash for each pair of names."""
-    mixed = (left ^ (left >> np.uint64(29))) * MIX + right
-    return (mixed ^ (mixed >> np.uint64(32))) * MIX
-
-
 def count_words(docs: DataFrame) -> DataFrame:
     """How often each word of each language occurs: ``lang``, ``word``, ``name`` and ``times``."""
 

@@ -6,6 +6,11 @@ to the 23 bits of the binary Golay code, whose words, the anchors, lie within
 three bits of every pattern. A fingerprint is at home at the nearest anchor of a
 block, and visits every anchor within three bits and the allowed difference. So
 of two near fingerprints one visits the other's home, where they are compared.
+
+With a fixed number of anchors, more fingerprints would mean more at each of
+them. So the anchors of a large corpus are divided by the bits outside the block:
+these are cut into some more pieces than may differ, and two near fingerprints
+agree in as many pieces as were added. A fingerprint goes to every choice of them.
 """
 
 from __future__ import annotations
@@ -16,20 +21,24 @@ from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riffle.llm.components import components
 from riffle.llm.rows import number_rows
-from riffle.llm.texts import map_texts
+from riffle.llm.texts import map_texts, mix
 from riffle.operators.sinks import materialize
 
 SEED = 42
 BLOCKS = ((0, 22), (22, 21), (43, 21))  # first bit and bits of each block
 GOLAY = 0b101011100011  # generator polynomial of the code
 RADIUS = 3  # every 23-bit pattern is that near to an anchor
-ROOM = 1024  # fingerprints of each side that meet in one group
+ROOM = 1024  # fingerprints of each side that meet in one cell
+HOMES = 256  # fingerprints that are at home at an anchor, on average, before anchors are divided
+GROUP_ROWS = 1 << 19  # visits that one group of cells holds, on average
+PAIRS = 1 << 21  # pairs that are compared at a time
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -80,8 +89,26 @@ def anchor_steps(reach: int) -> list[np.ndarray]:
     return [np.array(s, np.int64) for s in steps]
 
 
-def visit_anchors(prints: DataFrame, most_bits: int) -> DataFrame:
-    """Every (block, anchor) that a fingerprint visits; ``home`` marks the nearest one of each block."""
+def pieces(width: int, count: int) -> list[tuple[int, int]]:
+    """First bit and bits of each of ``count`` pieces of ``width`` bits, as even as can be."""
+    cuts = [width * k // count for k in range(count + 1)]
+    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+
+
+def agreed_pieces(count: int, most_bits: int, homes: int = HOMES) -> int:
+    """In how many pieces outside a block fingerprints must agree to meet, given the number of fingerprints."""
+    agreed = 0
+    while agreed < 8 and count > homes << 12 + agreed * 42 // max(1, most_bits + agreed):
+        agreed += 1
+    return agreed
+
+
+def visit_anchors(prints: DataFrame, most_bits: int, agreed: int = 0) -> DataFrame:
+    """Every anchor that a fingerprint visits; ``home`` marks the nearest one of each block.
+
+    An anchor stands for a block and a code word, and for the content of
+    ``agreed`` pieces of the other bits.
+    """
     reach = RADIUS + most_bits // len(BLOCKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,9 +117,9 @@ def visit_anchors(prints: DataFrame, most_bits: int) -> DataFrame:
         single = np.array([syndrome(1 << b) for b in range(23)])
         for batch in batches:
             values = batch["fingerprint"].to_numpy()
+            prints = values.view(np.uint64)
             for number, (first, width) in enumerate(BLOCKS):
-                block = values.view(np.uint64) >> np.uint64(first) & np.uint64((1 << width) - 1)
-                block = block.astype(np.int64)
+                block = (prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
                 left = np.zeros(len(block), np.int64)
                 for b in range(width):
                     left ^= np.where(block >> b & 1, single[b], 0)
@@ -100,18 +127,25 @@ def visit_anchors(prints: DataFrame, most_bits: int) -> DataFrame:
                 anchors = np.repeat(block, visits) ^ (np.concatenate([steps[s] for s in left]) if len(left) else block)
                 home = np.zeros(len(anchors), bool)
                 home[np.cumsum(visits) - visits] = True
-                yield pa.RecordBatch.from_pydict({
-                    "anchor": anchors * len(BLOCKS) + number, "home": home, "fingerprint": np.repeat(values, visits)
-                })
+                # The bits outside the block, side by side.
+                low = prints & np.uint64((1 << first) - 1)
+                rest = low | (prints >> np.uint64(first + width) << np.uint64(first) if first + width < 64 else np.uint64(0))
+                cut = pieces(64 - width, most_bits + agreed) if agreed else []
+                for choice, chosen in enumerate(combinations(cut, agreed)):
+                    part = np.full(len(values), choice, np.uint64)
+                    for at, bits in chosen:
+                        part = part << np.uint64(bits) | rest >> np.uint64(at) & np.uint64((1 << bits) - 1)
+                    key = mix(part.repeat(visits), (anchors * len(BLOCKS) + number).view(np.uint64)) if agreed else anchors * len(BLOCKS) + number
+                    yield pa.RecordBatch.from_pydict({"anchor": key.view(np.int64), "home": home, "fingerprint": np.repeat(values, visits)})
 
     return prints.mapInArrow(run, "anchor long, home boolean, fingerprint long")
 
 
 def split_anchors(visits: DataFrame) -> DataFrame:
-    """Deals the fingerprints of each anchor to groups of bounded size, so that every home meets every visitor once.
+    """Deals the fingerprints of each anchor to cells of bounded size, so that every home meets every visitor once.
 
     An anchor with h homes and v visitors becomes a grid of h/ROOM by v/ROOM
-    groups. Most anchors need one.
+    cells. Most anchors need one.
     """
     sizes = visits.groupBy("anchor").agg(F.count_if("home").alias("homes"), F.count("*").alias("visitors")).where("homes > 0 and visitors > 1")
     sizes = sizes.select(
@@ -122,39 +156,63 @@ def split_anchors(visits: DataFrame) -> DataFrame:
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     homes = placed.where("home").select("anchor", slot("rows").alias("row"), every("columns").alias("column"), F.lit(True).alias("home"), "fingerprint")
     visitors = placed.select("anchor", every("rows").alias("row"), slot("columns").alias("column"), F.lit(False).alias("home"), "fingerprint")
-    return homes.union(visitors)
+    # Cells with equal hashes are compared as one, which only costs time.
+    return homes.union(visitors).select(F.xxhash64("anchor", "row", "column").alias("cell"), "home", "fingerprint")
+
+
+def near_pairs(homes: pa.Table, visitors: pa.Table, most_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Homes and visitors of the same cell within ``most_bits`` of each other, in parts. Both tables are sorted by cell."""
+    cells = visitors["cell"].to_numpy()
+    left, right = homes["fingerprint"].to_numpy(), visitors["fingerprint"].to_numpy()
+    first = np.searchsorted(cells, homes["cell"].to_numpy())
+    count = np.searchsorted(cells, homes["cell"].to_numpy(), "right") - first
+    ends = np.cumsum(count)
+    at = 0
+    while at < len(left):
+        stop = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PAIRS, "right")))
+        size, before = count[at:stop], ends[at:stop] - count[at:stop]
+        other = right[np.arange(before[0], ends[stop - 1]) + np.repeat(first[at:stop] - before, size)]
+        one = np.repeat(left[at:stop], size)
+        near = np.bitwise_count((one ^ other).view(np.uint64)) <= most_bits
+        yield one[near], other[near]
+        at = stop
+
+
+def join_labels(labels: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after the nodes ``a`` and ``b`` are linked pair by pair; a label is the smallest node of its component."""
+    while True:
+        one, other = labels[a], labels[b]
+        apart = one != other
+        if not apart.any():
+            return labels
+        a, b, one, other = a[apart], b[apart], one[apart], other[apart]
+        np.minimum.at(labels, np.maximum(one, other), np.minimum(one, other))
+        while (labels != (further := labels[labels])).any():
+            labels = further
 
 
 def link_near(prints: DataFrame, most_bits: int) -> DataFrame:
     """Edges that connect all distinct fingerprints within ``most_bits`` of each other.
 
-    Each group returns a spanning forest of its links, never more edges than
-    fingerprints, so large clusters do not turn into all their pairs.
+    Each group of cells returns a star for each set of fingerprints that its
+    links connect, never more edges than fingerprints, so large clusters do not
+    turn into all their pairs.
     """
-    visits = materialize(visit_anchors(prints, most_bits), "anchors")
+    visits = materialize(visit_anchors(prints, most_bits, agreed_pieces(prints.count(), most_bits)), "anchors")
+    parts = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    groups = max(4 * parts, visits.count() // GROUP_ROWS)
 
     def compare(group: pa.Table) -> pa.Table:
-        home, values = group["home"].to_numpy(), group["fingerprint"].to_numpy()
-        homes, visitors = values[home], values[~home]
-        parent: dict[int, int] = {}
-
-        def root(x: int) -> int:
-            while (up := parent.get(x, x)) != x:
-                parent[x] = x = parent.get(up, up)
-            return x
-
-        edges = []
-        for at in range(0, len(homes), 256):
-            part = homes[at : at + 256]
-            near = np.bitwise_count(part[:, None].view(np.uint64) ^ visitors[None, :].view(np.uint64)) <= most_bits
-            for i, j in zip(*(x.tolist() for x in np.nonzero(near))):
-                a, b = int(part[i]), int(visitors[j])
-                if a != b and (ra := root(a)) != (rb := root(b)):
-                    parent[ra] = rb
-                    edges.append((a, b))
-        return pa.table({"a": pa.array([a for a, _ in edges], pa.int64()), "b": pa.array([b for _, b in edges], pa.int64())})
+        group = group.sort_by("cell")
+        nodes = np.unique(group["fingerprint"].to_numpy())
+        labels = np.arange(len(nodes))
+        for a, b in near_pairs(group.filter(group["home"]), group.filter(pc.invert(group["home"])), most_bits):
+            labels = join_labels(labels, np.searchsorted(nodes, a), np.searchsorted(nodes, b))
+        linked = np.flatnonzero(labels != np.arange(len(nodes)))
+        return pa.table({"a": nodes[linked], "b": nodes[labels[linked]]})
 
-    return split_anchors(visits).groupBy("anchor", "row", "column").applyInArrow(compare, "a long, b long")
+    cells = split_anchors(visits).withColumn("group", F.pmod("cell", F.lit(groups)))
+    return cells.groupBy("group").applyInArrow(compare, "a long, b long")
 
 
 def add_first(prints: DataFrame, first: Column, most_bits: int) -> DataFrame:
@@ -168,7 +226,9 @@ def add_first(prints: DataFrame, first: Column, most_bits: int) -> DataFrame:
     member = distinct.join(stars, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root")
     )
-    roots = member.groupBy("root").agg(F.min("least").alias("first")).withColumnRenamed("root", "_root")
+    member = materialize(member, "near-copies")
+    # Written first, so that Spark can split a join where one root has many members.
+    roots = materialize(member.groupBy(F.col("root").alias("_root")).agg(F.min("least").alias("first")), "near-copy-roots")
     named = member.join(roots, F.col("root") == F.col("_root")).select(F.col("fingerprint").alias("_fingerprint"), "first")
     return prints.join(named, F.col("fingerprint") == F.col("_fingerprint")).drop("_fingerprint")
 

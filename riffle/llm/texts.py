@@ -91,6 +91,12 @@ class WordHashes:
         return np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
 
 
+def mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """One hash for each pair of 64-bit numbers."""
+    mixed = (left ^ (left >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + right
+    return (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+
+
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     """One hash for each window of ``size`` consecutive words."""
     n = len(hashes) - size + 1
