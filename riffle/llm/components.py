@@ -14,17 +14,20 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates two steps until nothing changes: every node hands its larger
     neighbours, then its smaller ones, to the smallest node it knows. The edges
     end as stars around the roots, after a number of rounds that grows with the
-    logarithm of the longest chain. Only minima are gathered per node, never lists.
+    logarithm of the longest chain. Only minima are gathered per node, never lists,
+    and they are written before they are joined, so that Spark can split a join
+    where one node has many neighbours.
     """
     links = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     links, before = materialize(links, "links"), None
     while True:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("least"))
-        least = least.select(F.col("a").alias("_a"), F.least("a", "least").alias("least"))
+        least = materialize(least.select(F.col("a").alias("_a"), F.least("a", "least").alias("least")), "least-neighbours")
         larger = both.join(least, F.col("a") == F.col("_a")).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
 
-        least = larger.groupBy("a").agg(F.min("b").alias("least")).select(F.col("a").alias("_a"), "least")
+        larger = materialize(larger, "links")
+        least = materialize(larger.groupBy(F.col("a").alias("_a")).agg(F.min("b").alias("least")), "least-neighbours")
         smaller = larger.join(least, F.col("a") == F.col("_a"))
         smaller = smaller.select(F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b"))
         links = materialize(smaller.distinct(), "links")

@@ -133,6 +133,8 @@ def judge_copies(docs: DataFrame, id: str, text: str, row: Column | None = None)
     best = F.min(F.struct(-F.col("n_chars"), F.col("doc_id").isNull(), "doc_id", "row"))
     groups = named.groupBy("level", "name").agg(best.alias("best"), F.count("*").alias("group_size"))
     groups = groups.select("level", "name", "group_size", F.col("best.doc_id").alias("keep_id"), F.col("best.row").alias("keep_row"))
+    # Written first, so that Spark can split the join where one text has many copies.
+    groups = materialize(groups, "copy-groups")
     return named.join(groups, ["level", "name"]).select(
         "row", "doc_id", "keep_id", "group_size", (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256"
     )
