@@ -19,7 +19,7 @@ from riffle.operators.sinks import materialize
 WEIGHTS = (3, 1, 2)  # by source in code point order, repeating
 SHARE = 1.5  # words of the mix over words of all sources
 MOST_COPIES = 2
-RANK_BUCKETS = 4096
+BUCKETS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -62,7 +62,7 @@ def rank(odds_ratio: Column) -> Column:
 def plan_mix(sizes: DataFrame) -> DataFrame:
     """What to take of each source: whole ``copies`` of every document, and one more of those ranked up to ``cut``.
 
-    ``sizes`` has a ``source``, ``size`` and random ``draw`` per document. Ranks are
+    ``sizes`` has a ``source``, ``size`` and random ``draw`` per document. Sizes are
     summed in buckets first, so no source has to pass through one task.
     """
     sources = materialize(share_out(sizes.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
@@ -73,7 +73,8 @@ def plan_mix(sizes: DataFrame) -> DataFrame:
 
     # Less than half a word has no room for one more document.
     ranked = with_source(sizes, sources.where("rest >= 0.5")).withColumn("rank", rank(odds(F.col("draw")) / F.col("inclusion_odds")))
-    ranked = ranked.withColumn("bucket", F.floor(F.col("rank") * RANK_BUCKETS)).select("source", "bucket", "rank", "size", "rest")
+    # Draws have the same order as ranks within a source, and fill all buckets evenly.
+    ranked = ranked.withColumn("bucket", F.floor(F.col("draw") * BUCKETS)).select("source", "bucket", "rank", "size", "rest")
     buckets = ranked.groupBy("source", "bucket").agg(F.sum("size").alias("words"))
     before = F.sum("words").over(Window.partitionBy("source").orderBy("bucket")) - F.col("words")
     buckets = buckets.select(F.col("source").alias("_source"), F.col("bucket").alias("_bucket"), before.alias("before"))
