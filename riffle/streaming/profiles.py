@@ -9,12 +9,13 @@ from pyspark.sql import types as T
 from riffle import workspace
 from riffle.functions.json import to_json_message
 from riffle.operators.profile import feature_mean
-from riffle.operators.sinks import TopicSink, envelope
+from riffle.operators.sinks import TopicSink
 from riffle.schema import FEATURES
-from riffle.streaming.io import TopicSource, replay, latest_batch_rows, read_batches, read_stream, run_to_end, write_batch
+from riffle.streaming.io import TopicSource, latest_batch_rows, publish_batch, read_batches, replay, read_stream, run_to_end, write_batch
 from riffle.streaming.plays import play_fields
 
 WINDOW = "10 seconds"
+PROFILE_TOPIC = "characteristic"
 
 
 def window_profiles(messages: DataFrame, by_listener: bool = False, late_limit: str | None = None) -> DataFrame:
@@ -47,12 +48,9 @@ def start_profiles(
         out = df.select(F.col("w.start").alias("window_start"), *listener, F.lit(0.0).alias("index"), *FEATURES)
         write_batch(out, results, batch_id)
         written = spark.read.parquet(f"{results}/batch={batch_id}")
-        if topic.format == "kafka":
-            written.select(*envelope(to_json_message("index", *FEATURES, *listener), topic.topic)).write.format(
-                "kafka").option("topic", topic.topic).options(**topic.options).save()
-        else:
-            write_batch(written.select(*envelope(to_json_message("index", *FEATURES, *listener), topic.topic)),
-                        topic.path, batch_id)
+        # A late play changes its window. The window's start lets a consumer replace what was published before.
+        message = to_json_message("window_start", "index", *FEATURES, *listener)
+        publish_batch(written.select(message.alias("value")), topic, batch_id)
 
     return (
         agg.writeStream.outputMode("update").foreachBatch(write)
@@ -80,7 +78,7 @@ def read_profiles(spark: SparkSession, results: str, by_listener: bool) -> DataF
 
 def _run(spark: SparkSession, base: str, by_listener: bool, name: str) -> DataFrame:
     run = workspace.fresh(spark, "streams", name)
-    topic = TopicSink(topic="characteristic", path=f"{run}/topic")
+    topic = TopicSink(topic=PROFILE_TOPIC, path=f"{run}/topic")
     run_to_end(start_profiles(spark, replay(spark, base, "play_feed"), f"{run}/results", topic,
                               f"{run}/checkpoint", by_listener))
     return read_profiles(spark, f"{run}/results", by_listener)

@@ -19,9 +19,10 @@ from riffle.operators.model import TrackModel
 from riffle.operators.cells import cell_boxes
 from riffle.operators.scaling import VEC, scaled_columns
 from riffle.operators.search import nearest_titles, seed_token
-from riffle.operators.sinks import TopicSink, envelope, materialize
+from riffle.operators.sinks import TopicSink, materialize
 from riffle.streaming.io import (
     TopicSource,
+    publish_batch,
     replay,
     read_batches,
     read_stream,
@@ -116,11 +117,7 @@ def start_recommender(
         out = recs.select("window_start", *listener, "seed_track_id", "key", "cluster", "rank", "name", "distance")
         write_batch(out, results, batch_id)
         written = spark.read.parquet(f"{results}/batch={batch_id}")
-        msg = envelope(to_json_message("name", "distance", "key", *listener), topic.topic)
-        if topic.format == "kafka":
-            written.select(*msg).write.format("kafka").option("topic", topic.topic).options(**topic.options).save()
-        else:
-            write_batch(written.select(*msg), topic.path, batch_id)
+        publish_batch(written.select(to_json_message("name", "distance", "key", *listener).alias("value")), topic, batch_id)
         return 1
 
     def record(batch_id: int, seconds: float) -> None:
