@@ -108,7 +108,8 @@ def revealing_terms(found: DataFrame, docs: DataFrame) -> DataFrame:
     pairs = near.groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= SUPPORT)
     pairs = materialize(pairs, "terms-near-values")
 
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    # An outer explode: for a plain one, Spark would split each text twice, the first time to see if it has words.
+    words = docs.select(F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
     terms = words.join(pairs.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count("*").alias("term_docs"))
     values = mentions.groupBy("value").agg(F.count_distinct("row").alias("value_docs"))
     total = F.lit(float(found.count()))
@@ -139,8 +140,10 @@ def find_personal_data(docs: DataFrame, id: str = "doc_id", text: str = "text")
     terms = terms.groupBy("row").agg(F.collect_set("term").alias("terms"))
     # Values are matched too, so that no part of one counts as a term.
     token = "|".join([*PATTERNS.values(), TERM])
-    named = found.select("row", "text").join(terms, "row").select("row", "terms", places(F.col("text"), token).alias("tokens"))
-    named = named.select("row", F.explode("tokens").alias("token"), "terms").where(F.array_contains("terms", F.lower("token.value")))
+    # Written first, so that only these texts are split into words, and not all before the join.
+    named = materialize(found.select("row", "text").join(terms, "row"), "texts-with-revealing-terms")
+    named = named.select("row", "terms", places(F.col("text"), token).alias("tokens"))
+    named = named.select("row", F.explode_outer("tokens").alias("token"), "terms").where(F.array_contains("terms", F.lower("token.value")))
     added = named.groupBy("row").agg(F.collect_list(span(KINDS.index("term"), F.col("token"))).alias("added"))
 
     every = found.select("row", "id", "spans").join(added, "row", "left")
