@@ -31,6 +31,7 @@ from riffle.operators.sinks import materialize
 
 LEAST_COUNT = 10
 TOP = 2000
+PARTS = 32
 PER_PARTITION = 1 << 21  # words whose triples one hash partition gets
 COUNTED_BYTES = 8 << 20
 
@@ -200,6 +201,9 @@ def find_phrases(docs: DataFrame, least: int = LEAST_COUNT, top: int = TOP, text
     free = pairs.join(inside, ["first", "second"], "left").where("longer IS NULL OR 2 * longer < times")
     pair_rows = free.select("lang", F.concat_ws(" ", "first_word", "second_word").alias("phrase"), F.col("times").alias("a"), "l", "r", "score")
 
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = pair_rows.union(triple_rows).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    # Parts of a language are ranked first, so that its last task gets PARTS * top phrases at most.
+    order = [F.desc("score"), F.desc("a"), "phrase"]
+    part = Window.partitionBy("lang", F.pmod(F.xxhash64("phrase"), F.lit(PARTS))).orderBy(*order)
+    ranked = pair_rows.union(triple_rows).withColumn("rank", F.row_number().over(part)).where(F.col("rank") <= top)
+    ranked = ranked.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     return ranked.join(sizes, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
