@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riffle.operators.sinks import materialize
@@ -14,6 +14,12 @@ NUMBERS = ["mode", *FEATURES]
 FACTS = ["user_id", "played_at", "track_id", "track_name", "artist_name", "album_image", *NUMBERS]
 
 
+def earliest_known(columns: list[str], order: list[str]) -> list[Column]:
+    """Aggregates that take each column's first known value by ``order``, and the smallest one on ties. NaN is not known."""
+    known = {c: F.col(c).isNotNull() & ~F.isnan(c) if c in NUMBERS else F.col(c).isNotNull() for c in columns}
+    return [F.min(F.when(known[c], F.struct(*order, c)))[c].alias(c) for c in columns]
+
+
 def repair_play_archive(spark: SparkSession, base: str) -> DataFrame:
     """One row per play id, however often the play was resent or archived again.
 
@@ -25,10 +31,8 @@ def repair_play_archive(spark: SparkSession, base: str) -> DataFrame:
     history = read_history(spark, base)
     materialize(history.where("play_id IS NULL"), "plays-without-id")
 
-    known = {c: F.col(c).isNotNull() & ~F.isnan(c) if c in NUMBERS else F.col(c).isNotNull() for c in FACTS}
-    earliest = [F.min(F.when(known[c], F.struct("timestamp", c)))[c].alias(c) for c in FACTS]
     plays = history.where("play_id IS NOT NULL").groupBy("play_id").agg(
-        *earliest, F.min("timestamp").alias("archived_at"), F.count(F.lit(1)).alias("copies")
+        *earliest_known(FACTS, ["timestamp"]), F.min("timestamp").alias("archived_at"), F.count(F.lit(1)).alias("copies")
     )
 
     artists = catalog_display_fields(spark, base).select(F.col("id").alias("_artist_of"), "primary_artist")
