@@ -27,30 +27,3 @@ def read_history(spark: SparkSession, base: str) -> DataFrame:
 def read_timings(spark: SparkSession, base: str) -> DataFrame:
     """Batch latency logs, read with their declared schema."""
     return spark.read.schema(TIMING).parquet(table_path(base, "latency_log"))
-
-
-def read_timings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Batch latency logs exported as headed CSV files."""
-    return spark.read.csv(path, schema=TIMING, header=True)
-
-
-def read_catalog_from(spark: SparkSession, format: str, options: dict | None = None, schema=None) -> DataFrame:
-    """Stored track documents from any source Spark can read (a document store connector, JSON, Parquet).
-
-    Pass the catalog ``schema`` to skip inference; connector options go in ``options``.
-    """
-    reader = spark.read.format(format).options(**(options or {}))
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load()
-
-
-def infer_json(spark: SparkSession, path: str) -> DataFrame:
-    """JSON records with a schema inferred from the data (batch only; streams use fixed schemas)."""
-    return spark.read.json(path)
-
-
-def sql_view(df: DataFrame, name: str, query: str | None = None) -> DataFrame:
-    """Expose ``df`` to SQL as ``name``; run ``query`` over it (default: all rows)."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.sql(query or f"SELECT * FROM `{name}`")

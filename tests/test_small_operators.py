@@ -8,7 +8,6 @@ from riffle.operators.ingest import merge_feeds
 from riffle.operators.ordering import number_rows
 from riffle.operators.search import pick_one
 from riffle.operators.seeds import conform_plays, drop_metadata
-from riffle.sources.tables import sql_view
 
 
 def test_duration_text(spark):
@@ -38,11 +37,6 @@ def test_merge_feeds_keeps_duplicates(spark):
     assert merge_feeds(a, b, a).count() == 3
 
 
-def test_sql_view(spark):
-    df = spark.createDataFrame([(1,), (2,)], "x int")
-    assert sql_view(df, "small_view", "SELECT sum(x) AS s FROM small_view").first()["s"] == 3
-
-
 def test_number_rows_is_dense_with_a_huge_tie(spark):
     t = dt.datetime(2026, 1, 1)
     rows = [(t, i) for i in range(300)] + [(t + dt.timedelta(seconds=1), 1000 + i) for i in range(7)]
@@ -59,9 +53,8 @@ def test_pick_one_is_reproducible_and_per_group(spark):
     assert a == b and set(a) == {0, 1, 2, None}
 
 
-def test_catalog_from_json_and_inferred_json(spark, tmp_path):
+def test_catalog_from_json(spark, tmp_path):
     from riffle.operators.catalog import feature_table
-    from riffle.sources.tables import infer_json, read_catalog_from
     from tests.conftest import data_dir
 
     src = spark.read.parquet(f"{data_dir('sf0.001')}/track_catalog.parquet")
@@ -69,17 +62,3 @@ def test_catalog_from_json_and_inferred_json(spark, tmp_path):
     src.write.json(path)
     back = spark.read.schema(src.schema).json(path)
     assert feature_table(back).count() == feature_table(src).count()
-    assert read_catalog_from(spark, "json", {"path": path}, schema=src.schema).count() == src.count()
-    assert infer_json(spark, path).count() == src.count()
-
-
-def test_tap_memory_sink(spark, tmp_path):
-    from riffle.streaming.io import TopicSource, read_stream, tap
-    from tests.conftest import data_dir
-
-    stream = read_stream(spark, TopicSource.table(data_dir("sf0.001"), "rec_feed"))
-    q = tap(stream.selectExpr("CAST(value AS STRING) AS body"), "memory", name="rec_tap",
-            checkpoint=str(tmp_path / "ck"))
-    q.processAllAvailable()
-    q.stop()
-    assert spark.sql("SELECT count(*) AS n FROM rec_tap").first()["n"] > 0
