@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riffle import workspace
 from riffle.functions import json as J
 from riffle.operators.messages import decoded
-from riffle.operators.sessions import sessionize
+from riffle.operators.sessions import number_in_groups, sessionize
 from riffle.schema import FEATURES
 
 ORDER = ["timestamp", "partition", "offset"]
@@ -33,35 +34,21 @@ def feed_sessions(entries: DataFrame, ttl_seconds: int = FEED_TTL_SECONDS) -> Da
     """Every entry with its session, seed order and arrival order within its key.
 
     Columns: user_id, session_start, session_end, key, seed_seq, entry_seq,
-    name, distance, plus the order columns.
+    name, distance, seeds (the session's number of keys), plus the order columns.
     """
-    s = sessionize(entries, "user_id", "timestamp", ORDER, ttl_seconds, start="_s")
-    ends = s.groupBy("user_id", "_s").agg(F.max(F.unix_micros("timestamp")).alias("_e"))
-    ends = ends.select(F.col("user_id").alias("_u"), F.col("_s").alias("_s2"), "_e")
-    s = s.join(ends, F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_s") == F.col("_s2"))).drop("_u", "_s2")
-    s = s.withColumn(
-        "entry_seq", F.row_number().over(Window.partitionBy("user_id", "_s", "key").orderBy(*ORDER))
-    ).checkpoint()
-    firsts = s.where(F.col("entry_seq") == 1).select(
-        F.col("user_id").alias("_u"), F.col("_s").alias("_s2"), F.col("key").alias("_k"),
-        F.row_number().over(Window.partitionBy("user_id", "_s").orderBy(*ORDER)).alias("seed_seq"),
-        F.count(F.lit(1)).over(Window.partitionBy("user_id", "_s")).alias("seeds"),
-    )
-    s = s.join(
-        firsts,
-        F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("_s") == F.col("_s2")) & (F.col("key") == F.col("_k")),
-    ).drop("_u", "_s2", "_k")
-    return s.select(
-        "user_id",
-        F.timestamp_micros("_s").alias("session_start"),
-        F.timestamp_micros("_e").alias("session_end"),
-        "key",
-        F.col("seed_seq").cast("int").alias("seed_seq"),
-        F.col("entry_seq").cast("int").alias("entry_seq"),
-        "name",
-        "distance",
-        F.col("seeds").cast("int").alias("seeds"),
-        *ORDER,
+    return numbered_entries(sessionize(entries, "user_id", "timestamp", ttl_seconds))
+
+
+def numbered_entries(sessions: DataFrame) -> DataFrame:
+    """Add the order of each key's first entry in its session, and of the entries with that key."""
+    workspace.shared_root(sessions.sparkSession)
+    session = ["user_id", "session_start"]
+    s = number_in_groups(sessions, [*session, "key"], ORDER, "entry_seq").checkpoint()
+    firsts = number_in_groups(s.where("entry_seq = 1").select(*session, "key", *ORDER), session, ORDER, "seed_seq", total="seeds")
+    firsts = firsts.select(F.col("user_id").alias("_u"), F.col("session_start").alias("_s"), F.col("key").alias("_k"), "seed_seq", "seeds")
+    same = F.col("user_id").eqNullSafe(F.col("_u")) & (F.col("session_start") == F.col("_s")) & (F.col("key") == F.col("_k"))
+    return s.join(firsts, same).select(
+        *session, "session_end", "key", "seed_seq", "entry_seq", "name", "distance", "seeds", *ORDER
     )
 
 
@@ -76,73 +63,57 @@ def live_feeds(
     """Entries of each live listener's last session, as of ``now`` (a timestamp).
 
     A listener is live when its last entry is at most ``ttl_seconds`` before
-    ``now``.  Only a recent window of entries is sessionized, starting with
-    ``lookback_seconds`` and doubling for listeners whose last session might
-    reach further back.  A listener is settled once its newest session in
-    the window starts more than ``ttl_seconds`` after the window's start (no
-    earlier entry could join it), or the window holds its first entry.  Old
-    history is only scanned through a filter on time.
+    ``now``. Only the last ``lookback_seconds`` (at least ``ttl_seconds``) are read at first. A session that
+    starts within ``ttl_seconds`` of that window's start may reach further back,
+    so its listener is looked up again in a window four times as long. The
+    filter on time reaches the scan, so older messages aren't even decoded.
     """
+    workspace.shared_root(entries.sparkSession)
     ttl = F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    live = entries.where(F.col("timestamp") >= F.lit(now) - ttl).select("user_id").distinct()
-    firsts = entries.join(live.select(F.col("user_id").alias("_u")), entries["user_id"].eqNullSafe(F.col("_u")),
-                          "left_semi").groupBy("user_id").agg(F.min("timestamp").alias("_first"))
-    pending = firsts.select(F.col("user_id").alias("_u"), "_first").checkpoint()
-    done = []
-    span = int(lookback_seconds)
-    while pending.count() > 0:
+    settled, pending, span = [], None, int(max(lookback_seconds, ttl_seconds))
+    while True:
         since = F.lit(now) - F.expr(f"INTERVAL {span} SECONDS")
-        window = entries.where(F.col("timestamp") >= since).join(
-            pending, entries["user_id"].eqNullSafe(pending["_u"]), "left_semi"
-        )
-        s = feed_sessions(window, ttl_seconds)
-        newest = s.groupBy("user_id").agg(F.max("session_start").alias("_ns"))
-        # A pending listener without entries in this window stays pending.
-        newest = pending.join(newest, pending["_u"].eqNullSafe(newest["user_id"]), "left").select(
-            "_u",
-            "_ns",
-            (F.col("_ns").isNotNull() & ((F.col("_ns") - ttl > since) | (F.col("_first") >= since))).alias(
-                "_settled"
-            ),
-            "_first",
-        ).checkpoint()
-        settled = newest.where("_settled")
-        done.append(
-            s.join(settled, s["user_id"].eqNullSafe(settled["_u"]) & (s["session_start"] == settled["_ns"]),
-                   "left_semi")
-        )
-        pending = newest.where(~F.col("_settled")).select("_u", "_first").checkpoint()
-        span *= 2
-    if not done:
-        return feed_sessions(entries.limit(0), ttl_seconds)
-    return reduce(DataFrame.unionByName, done)
+        recent = entries.where(F.col("timestamp") >= since)
+        if pending is not None:
+            recent = recent.join(pending, recent["user_id"].eqNullSafe(pending["_u"]), "left_semi")
+        recent = sessionize(recent, "user_id", "timestamp", ttl_seconds)
+        recent = recent.where(F.col("session_end") >= F.lit(now) - ttl).checkpoint()
+        cut = F.col("session_start") < since + ttl
+        pending = recent.where(cut).select(F.col("user_id").alias("_u")).distinct()
+        if pending.isEmpty() or entries.where(F.col("timestamp") < since).isEmpty():
+            settled.append(recent)
+            return numbered_entries(reduce(DataFrame.unionByName, settled))
+        settled.append(recent.where(~cut))
+        span *= 4
+
+
+def profile_messages(messages: DataFrame, fields=FEATURES) -> DataFrame:
+    """The JSON objects of the profile topic, with their listener and numeric fields."""
+    spec = dict(numbers=list(fields), integers=["user_id"])
+    d = decoded(messages, J.field_schema(**spec)).where(F.col("_obj"))
+    return J.evaluate_once(d.select(*ORDER, "_p", "_v"), J.typed_fields(F.col("_p"), F.col("_v"), **spec)).drop("_p", "_v")
 
 
 def profile_updates(messages: DataFrame, fields=FEATURES) -> DataFrame:
     """(user_id, field, value, timestamp, partition, offset) per counting message and numeric field,
     plus one row per counting message with field null (for the listener's last-seen time)."""
-    spec = dict(numbers=list(fields), integers=["user_id"])
-    d = decoded(messages, J.field_schema(**spec)).where(F.col("_obj"))
-    d = J.evaluate_once(d.select(*ORDER, "_p", "_v"), J.typed_fields(F.col("_p"), F.col("_v"), **spec))
     pairs = F.array(
         F.struct(F.lit(None).cast("string").alias("field"), F.lit(None).cast("double").alias("value")),
         *[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields],
     )
-    ex = d.select("user_id", *ORDER, F.inline(pairs))
+    ex = profile_messages(messages, fields).select("user_id", *ORDER, F.inline(pairs))
     return ex.where(F.col("field").isNull() | F.col("value").isNotNull())
 
 
-def profile_state(updates: DataFrame) -> DataFrame:
-    """Latest value per listener and field, when it was set, and when the listener was last seen."""
+def latest_profiles(messages: DataFrame, fields=FEATURES) -> DataFrame:
+    """One row per listener: the latest number sent for each field, and ``last_seen``.
+
+    One aggregate, combined before the shuffle.
+    """
+    d = profile_messages(messages, fields)
     order = F.struct(*ORDER)
-    seen = updates.groupBy("user_id").agg(F.max("timestamp").alias("last_seen"))
-    vals = updates.where(F.col("field").isNotNull()).groupBy("user_id", "field").agg(
-        F.max_by(F.struct("value", "timestamp"), order).alias("_v")
-    )
-    seen = seen.select(F.col("user_id").alias("_u"), "last_seen")
-    return vals.join(seen, vals["user_id"].eqNullSafe(seen["_u"])).select(
-        "user_id", "field", F.col("_v.value").alias("value"), F.col("_v.timestamp").alias("updated_at"), "last_seen"
-    )
+    latest = [F.max_by(f, F.when(F.col(f).isNotNull(), order)).alias(f) for f in fields]
+    return d.groupBy("user_id").agg(*latest, F.max("timestamp").alias("last_seen"))
 
 
 def collect_feed(sessions: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from riffle.operators.feeds import (
     FEED_TTL_SECONDS,
     feed_entries,
     feed_sessions,
+    latest_profiles,
     latest_time,
     live_feeds,
-    profile_state,
-    profile_updates,
 )
 from riffle import workspace
 from riffle.schema import RADAR_FIELDS
@@ -40,7 +39,7 @@ def _now(messages: DataFrame):
 def live_recommendation_feed(messages: DataFrame, now=None) -> DataFrame:
     """Entries of each live listener's current feed, as of ``now`` (default: the topic's latest time)."""
     now = now if now is not None else _now(messages)
-    entries = _fixed(feed_entries(messages))
+    entries = feed_entries(messages)
     if now is None:
         return feed_sessions(entries).limit(0)
     return live_feeds(entries, now)
@@ -63,18 +62,12 @@ def serve_recommendation_feed(spark: SparkSession, base: str) -> DataFrame:
 def radar_profile(messages: DataFrame, now=None, ttl_seconds: int = FEED_TTL_SECONDS) -> DataFrame:
     """Six radar axes per listener: live state values, zeros when idle or missing."""
     now = now if now is not None else _now(messages)
-    updates = _fixed(profile_updates(messages))
-    state = profile_state(updates)
-    listeners = updates.groupBy("user_id").agg(F.max("timestamp").alias("_last"))
-    axes = F.array(*[F.struct(F.lit(i + 1).alias("axis"), F.lit(f).alias("field")) for i, f in enumerate(RADAR_FIELDS)])
-    grid = listeners.select("user_id", "_last", F.inline(axes))
-    st = state.select(F.col("user_id").alias("_u"), F.col("field").alias("_f"), "value")
-    joined = grid.join(
-        st, grid["user_id"].eqNullSafe(st["_u"]) & (grid["field"] == st["_f"]), "left"
-    )
-    live = F.col("_last") >= F.lit(now) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
-    value = F.when(live & F.col("value").isNotNull(), F.col("value")).otherwise(F.lit(0.0))
-    return joined.select("user_id", F.col("axis").cast("int").alias("axis"), "field", value.alias("value"))
+    live = F.col("last_seen") >= F.lit(now) - F.expr(f"INTERVAL {int(ttl_seconds)} SECONDS")
+    axes = [
+        F.struct(F.lit(i).alias("axis"), F.lit(f).alias("field"), F.coalesce(F.when(live, F.col(f)), F.lit(0.0)).alias("value"))
+        for i, f in enumerate(RADAR_FIELDS, 1)
+    ]
+    return latest_profiles(messages, RADAR_FIELDS).select("user_id", F.inline(F.array(*axes)))
 
 
 def serve_radar_profile(spark: SparkSession, base: str) -> DataFrame:

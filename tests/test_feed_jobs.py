@@ -47,11 +47,11 @@ def test_sessions_span_buckets_and_split_on_gaps_over_the_limit(spark):
     rows = [(1, t0 + dt.timedelta(seconds=s), 0, i) for i, s in enumerate(secs)]
     rows += [(None, t0, 0, 100), (None, t0 + dt.timedelta(seconds=601), 0, 101)]
     df = spark.createDataFrame(rows, "user_id long, timestamp timestamp, partition int, offset long")
-    out = sessionize(df, "user_id", "timestamp", ["timestamp", "partition", "offset"], 600, bucket_seconds=900)
+    out = sessionize(df, "user_id", "timestamp", 600)
     got = {r["offset"]: r["session_start"] for r in out.collect()}
 
     def us(s):
-        return int((t0 + dt.timedelta(seconds=s) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
+        return t0 + dt.timedelta(seconds=s)
 
     assert [got[i] for i in range(8)] == [us(0)] * 3 + [us(1801)] * 2 + [us(9000)] * 2 + [us(10201)]
     assert got[100] == us(0) and got[101] == us(601)
@@ -68,3 +68,18 @@ def test_live_feed_lookback_rounds_agree(spark):
     wide = sorted(map(tuple, live_feeds(entries, now, lookback_seconds=10**9).select(*cols).collect()), key=repr)
     narrow = sorted(map(tuple, live_feeds(entries, now, lookback_seconds=1).select(*cols).collect()), key=repr)
     assert wide == narrow and wide
+
+
+def test_one_busy_listener_spreads_over_tasks(spark):
+    from riffle.operators.feeds import feed_sessions
+
+    # Most entries lack a listener and form one unbroken session, with one title far ahead of the others.
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(None if i % 10 else 7, t0 + dt.timedelta(seconds=i // 4), i % 3, i, "top" if i % 3 else f"k{i % 50}", f"n{i}", i)
+            for i in range(20_000)]
+    df = spark.createDataFrame(rows, "user_id long, timestamp timestamp, partition int, offset long, key string, name string, distance long")
+    got = feed_sessions(df)
+    want = brute.feed_sessions([dict(zip(["user_id", "ts", "partition", "offset", "key", "name", "distance"], r))
+                                for r in sorted(rows, key=lambda r: r[1:4])])
+    assert sorted((tuple(r[c] for c in SESSION_COLS) for r in got.collect()), key=repr) == sorted(
+        (tuple(r[c] for c in SESSION_COLS) for r in want), key=repr)

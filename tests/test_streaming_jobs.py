@@ -126,7 +126,7 @@ def test_feed_state_equals_batch_view(spark):
 
 
 def test_profile_state_restart_keeps_merged_state(spark):
-    from riffle.operators.feeds import profile_state, profile_updates
+    from riffle.operators.feeds import ORDER, profile_updates
 
     base = data_dir("sf0.01")
     folder = split_topic(spark, base, "profile_feed")
@@ -135,7 +135,11 @@ def test_profile_state_restart_keeps_merged_state(spark):
     run_to_end(state.start_profile_state(spark, src, f"{run}/results", f"{run}/checkpoint"))
     run_to_end(state.start_profile_state(spark, src, f"{run}/results", f"{run}/checkpoint"))
     got = state.read_profile_state(spark, f"{run}/results")
-    want = profile_state(profile_updates(spark.read.parquet(f"{base}/profile_feed.parquet")))
+    updates = profile_updates(spark.read.parquet(f"{base}/profile_feed.parquet"))
+    latest = F.max_by(F.struct("value", F.col("timestamp").alias("updated_at")), F.struct(*ORDER)).alias("latest")
+    values = updates.where("field is not null").groupBy(F.coalesce("user_id", F.lit(-1)).alias("u"), "field").agg(latest)
+    seen = updates.groupBy(F.coalesce("user_id", F.lit(-1)).alias("u")).agg(F.max("timestamp").alias("last_seen"))
+    want = values.join(seen, "u").select(F.nullif("u", F.lit(-1)).alias("user_id"), "field", "latest.*", "last_seen")
     assert_same(rows_of(got), rows_of(want.select(*got.columns)), got.columns)
 
 
