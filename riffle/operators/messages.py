@@ -30,7 +30,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 def decoded(messages: DataFrame, fields: T.StructType | None = None) -> DataFrame:
     """Envelope columns plus ``_text`` (payload), ``_v`` (variant), ``_obj`` (is a JSON object)
-    and, given ``fields``, ``_p``: the payload read with that schema.  Each is computed once per row."""
+    and, given ``fields``, ``_p``: the payload read with that schema.  Each is computed once per row.
+
+    Of a field name repeated within an object, the last value counts. Spark only accepts such
+    objects by a session setting, which this turns on.
+    """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = spread(messages).withColumn("_text", J.body_text(F.col("value")))
     once = [J.parse_variant(F.col("_text")).alias("_v")]
     if fields is not None:
@@ -82,24 +87,15 @@ def quality(messages: DataFrame) -> DataFrame:
     )
 
 
-def field_types(messages: DataFrame) -> DataFrame:
-    """Top-level fields of the JSON objects per topic, with an inferred type and presence count."""
-    d = decoded(messages).where(F.col("_obj"))
-    sane = J.without_non_finite(F.col("_text"))
-    fields = d.select("topic", F.explode(F.from_json(sane, "map<string,variant>")).alias("field", "_val"))
-    fields = fields.select("topic", "field", J.value_kind(F.col("_val")).alias("_k"))
-    per = fields.groupBy("topic", "field").agg(
-        F.count(F.when(F.col("_k") != J.KIND_NULL, 1)).alias("present"),
-        F.collect_set(F.when(F.col("_k") != J.KIND_NULL, F.col("_k"))).alias("_kinds"),
-    )
-    kinds = F.col("_kinds")
+def common_type(kinds: Column) -> Column:
+    """The type that holds values of all the given JSON kinds (an array without the null kind)."""
     one = F.size(kinds) == 1
 
     def has(k: str) -> Column:
         return F.array_contains(kinds, k)
 
     numeric_only = F.size(F.array_except(kinds, F.array(F.lit(J.KIND_INTEGER), F.lit(J.KIND_NUMBER)))) == 0
-    type_ = (
+    return (
         F.when(F.size(kinds) == 0, "null")
         .when(one & has(J.KIND_INTEGER), "bigint")
         .when(numeric_only, "double")
@@ -108,4 +104,15 @@ def field_types(messages: DataFrame) -> DataFrame:
         .when(one & has(J.KIND_ARRAY), "array")
         .otherwise("string")
     )
-    return per.select("topic", "field", type_.alias("type"), "present")
+
+
+def field_types(messages: DataFrame) -> DataFrame:
+    """Top-level fields of the JSON objects per topic, with an inferred type and presence count."""
+    d = decoded(messages).where(F.col("_obj"))
+    fields = d.select("topic", F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "_val"))
+    fields = fields.select("topic", "field", J.value_kind(F.col("_val")).alias("_k"))
+    per = fields.groupBy("topic", "field").agg(
+        F.count(F.when(F.col("_k") != J.KIND_NULL, 1)).alias("present"),
+        F.collect_set(F.when(F.col("_k") != J.KIND_NULL, F.col("_k"))).alias("_kinds"),
+    )
+    return per.select("topic", "field", common_type(F.col("_kinds")).alias("type"), "present")

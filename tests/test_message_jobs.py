@@ -42,3 +42,14 @@ def test_dirty_payloads(spark):
     assert types["energy"] == ("string", 2)
     assert types["n"] == ("boolean", 1) and types["o"] == ("struct", 1) and types["q"] == ("array", 1)
     assert types["r"] == ("double", 2) and types["s"] == ("bigint", 1) and types["track_id"] == ("string", 4)
+
+
+def test_last_of_repeated_names_counts(spark):
+    from riffle.operators.messages import field_types, quality
+
+    # A made-up payload that repeats two names.
+    body = b'{"track_id": 1, "a": "x", "track_id": "t", "a": {"b": 1, "b": 2}}'
+    df = spark.createDataFrame([("latest_tracks", 0, 0, body)], "topic string, partition int, offset bigint, value binary")
+    assert quality(df).first()["valid"] == 1
+    got = {r["field"]: (r["type"], r["present"]) for r in field_types(df).collect()}
+    assert got == {"track_id": ("string", 1), "a": ("struct", 1)}
