@@ -132,18 +132,26 @@ def content_digest(catalog: DataFrame) -> list[str]:
     return [str(count), str(total)]
 
 
+def file_digest(spark: SparkSession, path: str) -> list[str]:
+    """Number of files below ``path`` and a checksum of their names, sizes and times; reads none of them."""
+    files = spark.read.format("binaryFile").load(path)
+    count, total = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+    return [str(count), str(total)]
+
+
 def ensure_track_model(
-    spark: SparkSession, catalog: DataFrame, source: str, k: int = 5, seed: int = 1
+    spark: SparkSession, catalog: DataFrame, source: str, k: int = 5, seed: int = 1, content: list[str] | None = None
 ) -> tuple[TrackModel, DataFrame]:
     """Load the model and index trained on the catalog as it is now, training them if absent.
 
-    A changed catalog has another version, so new tracks are never left out.
+    A changed catalog has another version, so new tracks are never left out. ``content``
+    tells versions of the catalog apart, by default a checksum of all its rows.
 
     Returns the model and the stored index (``INDEX_COLUMNS`` and ``SEARCH_COLUMNS``).
     """
     from riffle.operators.catalog import feature_table
 
-    version = fingerprint(source=source, content=content_digest(catalog), k=k, seed=seed, features=FEATURES, format=MODEL_FORMAT)
+    version = fingerprint(source=source, content=content or content_digest(catalog), k=k, seed=seed, features=FEATURES, format=MODEL_FORMAT)
     folder = workspace.path(spark, "models", version)
     loaded = load_model(spark, folder)
     if loaded is not None:
@@ -183,5 +191,6 @@ def load_model(spark: SparkSession, folder: str) -> tuple[TrackModel, DataFrame]
         return None
     meta = json.loads(rows[0][0])
     model = TrackModel.from_json(rows[0][0])
+    model.version = folder.rstrip("/").rsplit("/", 1)[1]
     index = spark.read.parquet(f"{folder}/{meta['index']}")
     return model, index.withColumn("prediction", F.col("prediction").cast("int"))

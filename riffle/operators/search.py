@@ -151,3 +151,26 @@ def nearest_titles(
     order = Window.partitionBy(*SEARCH).orderBy(F.col("distance").asc(), F.col("name").asc_nulls_last())
     top = titles.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return seeds.join(top.select(*SEARCH, "rank", "name", "distance"), SEARCH).drop(*SEARCH)
+
+
+def nearest_to_one(seed: DataFrame, index: DataFrame, k: int = 5, exclude_key: bool = True) -> DataFrame:
+    """Top-k distinct titles for a single seed: what ``nearest_titles`` returns, by one pass over the index.
+
+    ``seed`` has at most one row. Its values enter the plan as constants, so with a
+    ``cluster`` only that partition of a stored index is read. Distances per title
+    are combined before the shuffle.
+    """
+    one = seed.head()
+    if one is None:
+        one = dict.fromkeys(seed.columns)
+        index = index.limit(0)
+    if "cluster" in seed.columns:
+        index = index.where(F.col("cluster") == F.lit(one["cluster"]))
+    if exclude_key:
+        index = index.where(F.coalesce(F.col("name") != F.lit(one["key"]), F.lit(True)))
+    distance = quantized_distance([F.col(c) for c in VEC], [F.lit(one[c]).cast("double") for c in VEC])
+    titles = index.groupBy("name").agg(F.min(distance).alias("distance"))
+    best = titles.orderBy(F.col("distance").asc(), F.col("name").asc_nulls_last()).limit(k)
+    ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.col("distance").asc(), F.col("name").asc_nulls_last())))
+    known = [F.lit(one[c]).cast(seed.schema[c].dataType).alias(c) for c in seed.columns if c not in VEC]
+    return ranked.select(*known, "rank", "name", "distance")

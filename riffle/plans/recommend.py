@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from riffle.functions.json import to_json_message
 from riffle.operators.centres import first_tracks_as_centres, label_by_centres
-from riffle.operators.model import TrackModel, ensure_track_model
+from riffle.operators.model import TrackModel, ensure_track_model, file_digest
+from riffle.operators.releases import model_in_service
 from riffle.operators.scaling import VEC
-from riffle.operators.search import nearest_titles
+from riffle.operators.search import nearest_titles, nearest_to_one
 from riffle.operators.seeds import choose_seeds, scaled_plays, seed_token_sql
 from riffle.operators.sinks import TopicSink, materialize, publish
 from riffle.plans.catalog import scaled_index
@@ -25,9 +26,12 @@ from riffle.sources.tables import read_catalog, read_history, table_path
 RECOMMENDATION_TOPIC = "recommendations"
 
 
-def load_model(spark: SparkSession, base: str) -> tuple[TrackModel, DataFrame]:
-    """The catalog model and its clustered index, trained once per catalog."""
-    return ensure_track_model(spark, read_catalog(spark, base), source=table_path(base, "track_catalog"))
+def load_model(spark: SparkSession, base: str, releases: str | None = None) -> tuple[TrackModel, DataFrame]:
+    """The model in service by the log ``releases``; without one, the catalog's own, trained once per catalog."""
+    if releases:
+        return model_in_service(spark, releases)
+    path = table_path(base, "track_catalog")
+    return ensure_track_model(spark, read_catalog(spark, base), source=path, content=file_digest(spark, path))
 
 
 def publish_recommendations(recs: DataFrame, spark: SparkSession, sink: TopicSink | None, extra=()) -> None:
@@ -40,9 +44,11 @@ def listener_seeds(spark: SparkSession, base: str, scales) -> DataFrame:
     return choose_seeds(plays, ["user_id"])
 
 
-def recommend_per_listener(spark: SparkSession, base: str, sink: TopicSink | None = None) -> DataFrame:
+def recommend_per_listener(
+    spark: SparkSession, base: str, sink: TopicSink | None = None, releases: str | None = None
+) -> DataFrame:
     """Per listener: a seed play, and the five nearest distinct titles of its cluster."""
-    model, index = load_model(spark, base)
+    model, index = load_model(spark, base, releases)
     seeds = model.assign(listener_seeds(spark, base, model.scales), label="cluster", centroid=None)
     recs = nearest_titles(seeds, index.withColumnRenamed("prediction", "cluster"), within_cluster=True)
     recs = materialize(
@@ -53,9 +59,15 @@ def recommend_per_listener(spark: SparkSession, base: str, sink: TopicSink | Non
     return recs
 
 
-def recommend_exhaustive_per_listener(spark: SparkSession, base: str, sink: TopicSink | None = None) -> DataFrame:
+def recommend_exhaustive_per_listener(
+    spark: SparkSession, base: str, sink: TopicSink | None = None, releases: str | None = None
+) -> DataFrame:
     """Per listener: a seed play, and the five nearest distinct titles of the whole catalog."""
-    index, scales = scaled_index(spark, base, with_scales=True)
+    if releases:
+        model, index = load_model(spark, base, releases)
+        scales = model.scales
+    else:
+        index, scales = scaled_index(spark, base, with_scales=True)
     seeds = listener_seeds(spark, base, scales)
     recs = nearest_titles(seeds, index, within_cluster=False)
     recs = materialize(
@@ -136,14 +148,14 @@ def nearest_to_top_track(spark: SparkSession, base: str) -> DataFrame:
     plays = read_history(spark, base).where(F.col("track_id").isNotNull())
     # Map-side partial counts: the hot track costs one row per task before the shuffle.
     counts = plays.groupBy("track_id").agg(F.count(F.lit(1)).alias("plays"))
-    top = counts.orderBy(F.col("plays").desc(), F.col("track_id").asc()).limit(1)
+    track, times = counts.orderBy(F.col("plays").desc(), F.col("track_id").asc()).head() or (None, None)
     index = scaled_index(spark, base)
-    seed = top.join(index, "track_id").select(
-        F.col("track_id").alias("seed_track_id"), "plays", F.col("name").alias("key"), *VEC
+    seed = index.where(F.col("track_id") == F.lit(track)).select(
+        F.col("track_id").alias("seed_track_id"), F.lit(times).cast("bigint").alias("plays"), F.col("name").alias("key"), *VEC
     )
     # An untitled seed is not excluded by its title, so its own row goes first.
-    others = index.join(F.broadcast(top.select("track_id")), "track_id", "left_anti")
-    recs = nearest_titles(seed, others, within_cluster=False)
+    others = index.where(F.col("track_id") != F.lit(track))
+    recs = nearest_to_one(seed, others)
     return recs.select("seed_track_id", "plays", "key", "rank", "name", "distance")
 
 
@@ -166,14 +178,12 @@ SELECT seed_track_id, plays, key, CAST(rank AS INTEGER) AS rank, name, distance
 """
 
 
-def similar_tracks_from_history(spark: SparkSession, base: str) -> DataFrame:
+def similar_tracks_from_history(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """One seed play of the whole archive, and the five nearest titles of its cluster, its own title included."""
-    model, index = load_model(spark, base)
+    model, index = load_model(spark, base, releases)
     plays = scaled_plays(read_history(spark, base), model.scales)
     seed = model.assign(choose_seeds(plays, []), label="cluster", centroid=None)
-    recs = nearest_titles(
-        seed, index.withColumnRenamed("prediction", "cluster"), within_cluster=True, exclude_key=False
-    )
+    recs = nearest_to_one(seed, index.withColumnRenamed("prediction", "cluster"), exclude_key=False)
     return recs.select("seed_track_id", "key", "cluster", "rank", "name", "distance")
 
 

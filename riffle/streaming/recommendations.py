@@ -150,10 +150,10 @@ def read_recommendations(spark: SparkSession, results: str, by_listener: bool) -
     return read_batches(spark, results, result_schema(by_listener)).drop("batch")
 
 
-def run_recommender(spark: SparkSession, base: str, name: str, clustered: bool, by_listener: bool):
+def run_recommender(spark: SparkSession, base: str, name: str, clustered: bool, by_listener: bool, releases: str | None = None):
     from riffle.plans.recommend import RECOMMENDATION_TOPIC, load_model
 
-    model, index = load_model(spark, base)
+    model, index = load_model(spark, base, releases)
     run = workspace.fresh(spark, "streams", name)
     topic = TopicSink(topic=RECOMMENDATION_TOPIC, path=f"{run}/topic")
     run_to_end(
@@ -165,21 +165,21 @@ def run_recommender(spark: SparkSession, base: str, name: str, clustered: bool,
     return run
 
 
-def stream_recommendations_clustered(spark: SparkSession, base: str) -> DataFrame:
+def stream_recommendations_clustered(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """Per window: one seed play and the five nearest titles of its cluster."""
-    run = run_recommender(spark, base, "stream_recommendations_clustered", True, False)
+    run = run_recommender(spark, base, "stream_recommendations_clustered", True, False, releases)
     return read_recommendations(spark, f"{run}/results", False)
 
 
-def stream_recommendations_exhaustive(spark: SparkSession, base: str) -> DataFrame:
+def stream_recommendations_exhaustive(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """Per window: one seed play and the five nearest titles of the whole catalog."""
-    run = run_recommender(spark, base, "stream_recommendations_exhaustive", False, False)
+    run = run_recommender(spark, base, "stream_recommendations_exhaustive", False, False, releases)
     return read_recommendations(spark, f"{run}/results", False).drop("cluster")
 
 
-def stream_recommendations_per_listener(spark: SparkSession, base: str) -> DataFrame:
+def stream_recommendations_per_listener(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """Per window and listener: one seed play and the five nearest titles of its cluster."""
-    run = run_recommender(spark, base, "stream_recommendations_per_listener", True, True)
+    run = run_recommender(spark, base, "stream_recommendations_per_listener", True, True, releases)
     return read_recommendations(spark, f"{run}/results", True)
 
 

@@ -135,12 +135,12 @@ def read_service(spark: SparkSession, results: str) -> DataFrame:
     return served.withColumn("recommendations", F.coalesce("recommendations", F.array()))
 
 
-def run_listening_service(spark: SparkSession, base: str) -> DataFrame:
+def run_listening_service(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """Replays the play topic through the service: each window's profile, seed and five recommendations."""
     run = workspace.fresh(spark, "streams", "listening-service")
     topics = [TopicSink(topic=t, path=f"{run}/{t}") for t in (PROFILE_TOPIC, RECOMMENDATION_TOPIC)]
     run_to_end(start_listening_service(
-        spark, replay(spark, base, "play_feed"), *load_model(spark, base), f"{run}/results", *topics, f"{run}/checkpoint",
+        spark, replay(spark, base, "play_feed"), *load_model(spark, base, releases), f"{run}/results", *topics, f"{run}/checkpoint",
         trigger={"availableNow": True},
     ))
     return read_service(spark, f"{run}/results")

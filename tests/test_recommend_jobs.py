@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from riffle.operators.cells import cell_boxes, with_cells
 from riffle.operators.scaling import VEC
-from riffle.operators.search import nearest_titles, visited_cells
+from riffle.operators.search import nearest_titles, nearest_to_one, visited_cells
 from riffle.plans import clustering, recommend
 from tests.compare import check
 from tests.conftest import data_dir
@@ -57,6 +57,15 @@ def test_hand_sized_neighbour_search(spark, stored):
     assert run("t1", exclude_key=False) == [("A", 0), ("B", 100000), ("C", 100000), ("D", 223606)]
     assert run("t7") == []
 
+    def once(seed, **kw):
+        return [(r["name"], r["distance"]) for r in nearest_to_one(seed, index, **kw).orderBy("rank").collect()]
+
+    for track in ("t1", "t7"):
+        assert once(_seed(index, track)) == run(track)
+        assert once(_seed(index, track).drop("cluster")) == run(track, within_cluster=False)
+        assert once(_seed(index, track), exclude_key=False) == run(track, exclude_key=False)
+    assert once(_seed(index, "none")) == []
+
 
 def test_null_titles_form_one_group_never_the_key(spark):
     rows = [("a", None, 1.0), ("b", None, 2.0), ("c", "X", 3.0), ("d", "K", 0.5)]

@@ -2,7 +2,9 @@ from pyspark.sql import functions as F
 
 from riffle.operators.catalog import feature_table
 from riffle.operators.ingest import grow_catalog
-from riffle.plans.refresh import refresh_recommender
+from riffle.operators.releases import latest_release, model_in_service
+from riffle.plans.recommend import load_model, similar_tracks_from_history
+from riffle.plans.refresh import refresh_recommender, roll_out_model
 from riffle.sources.tables import read_catalog, read_table
 from tests.conftest import data_dir
 
@@ -39,3 +41,23 @@ def test_index_covers_old_and_new_tracks(spark):
     for r in rows:
         away = [sum((a - b) ** 2 for a, b in zip(r["standardized"], centres[p])) for p in sorted(centres)]
         assert away.index(min(away)) == r["prediction"]
+
+
+def test_recommenders_answer_from_the_rolled_out_model(spark, tmp_path):
+    base, releases = data_dir("sf0.01"), f"{tmp_path}/releases"
+    assert latest_release(spark, releases) is None
+    rows = {r["current"]: r for r in roll_out_model(spark, base, releases).collect()}
+    model, index = model_in_service(spark, releases)
+    assert model.version == rows[True]["version"] != rows[False]["version"] == load_model(spark, base)[0].version
+    assert rows[True]["tracks"] == index.count() > rows[False]["tracks"]
+    assert rows[True]["scales"] == model.scales and rows[True]["centres"] == model.centres
+    nearest = [min(sum((a - b) ** 2 for a, b in zip(r[0], c)) for c in model.centres) for r in index.select("standardized").collect()]
+    assert abs(sum(nearest) - rows[True]["inertia"]) < 1e-6 * sum(nearest)
+
+    found = similar_tracks_from_history(spark, base, releases=releases).collect()
+    tracks = index.select("name", "prediction").distinct().collect()
+    assert found and {(r["name"], r["cluster"]) for r in found} <= {tuple(r) for r in tracks}
+
+    # A further release of the same model gets the next number.
+    roll_out_model(spark, base, releases)
+    assert latest_release(spark, releases) == (3, model.version)
