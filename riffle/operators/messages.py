@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riffle import workspace
 from riffle.functions import json as J
 from riffle.schema import FEATURES
 
@@ -116,3 +119,61 @@ def field_types(messages: DataFrame) -> DataFrame:
         F.collect_set(F.when(F.col("_k") != J.KIND_NULL, F.col("_k"))).alias("_kinds"),
     )
     return per.select("topic", "field", common_type(F.col("_kinds")).alias("type"), "present")
+
+
+def nested_types(messages: DataFrame, deepest: int = 100) -> DataFrame:
+    """Every path in the JSON objects, with the type that holds its values and the messages that have one.
+
+    A path joins field names by '.' and marks the elements of an array by '[]'. The
+    documents are walked level by level. A message's paths are made distinct within
+    its row, so only counts per path are shuffled.
+    """
+    workspace.shared_root(messages.sparkSession)
+    held = F.struct(F.lit(None).cast("string").alias("path"), F.col("_v").alias("value"))
+    level = decoded(messages).where(F.col("_obj")).select(F.array(held).alias("held"))
+    found = []
+
+    def children(h: Column) -> Column:
+        kind = J.value_kind(h["value"])
+        fields = F.map_entries(F.when(kind == J.KIND_OBJECT, h["value"]).try_cast("map<string,variant>"))
+        prefix = F.coalesce(F.concat(h["path"], F.lit(".")), F.lit(""))
+        named = F.transform(fields, lambda e: F.struct(F.concat(prefix, e["key"]).alias("path"), e["value"].alias("value")))
+        items = F.when(kind == J.KIND_ARRAY, h["value"]).try_cast("array<variant>")
+        listed = F.transform(items, lambda v: F.struct(F.concat(h["path"], F.lit("[]")).alias("path"), v.alias("value")))
+        return F.coalesce(named, listed, F.array().cast("array<struct<path:string,value:variant>>"))
+
+    for _ in range(deepest):
+        level = level.select(F.flatten(F.transform("held", children)).alias("held")).where(F.size("held") > 0).checkpoint()
+        if level.isEmpty():
+            break
+        kinds = F.transform("held", lambda h: F.struct(h["path"].alias("path"), F.coalesce(J.value_kind(h["value"]), F.lit(J.KIND_NULL)).alias("kind")))
+        found.append(level.select(F.array_distinct(kinds).alias("kinds")))
+    if not found:
+        return messages.sparkSession.createDataFrame([], "path string, type string, present bigint")
+    rows = reduce(DataFrame.unionByName, found)
+    # A message counts once for a path, at the first of the kinds that it has there.
+    valued = F.filter("kinds", lambda k: k["kind"] != J.KIND_NULL)
+    first = F.transform(valued, lambda k, i: F.struct(k["path"].alias("path"), k["kind"].alias("kind"),
+                                                      (F.array_position(valued["path"], k["path"]) == i + 1).alias("counts")))
+    nulls = F.transform(F.filter("kinds", lambda k: k["kind"] == J.KIND_NULL),
+                        lambda k: F.struct(k["path"].alias("path"), F.lit(None).cast("string").alias("kind"), F.lit(False).alias("counts")))
+    per = rows.select(F.inline(F.concat(first, nulls))).groupBy("path").agg(
+        F.count_if("counts").alias("present"), F.collect_set("kind").alias("kinds")
+    )
+    return per.select("path", common_type(F.col("kinds")).alias("type"), "present")
+
+
+def schema_of_paths(types: dict[str, str], path: str = "") -> T.DataType:
+    """The Spark type of ``path`` (by default of whole documents), given the types of all paths.
+
+    Values of mixed kinds and objects that are always empty are read as their JSON text.
+    """
+    kind = types[path] if path else "struct"
+    if kind == "array":
+        return T.ArrayType(schema_of_paths(types, f"{path}[]") if f"{path}[]" in types else T.StringType())
+    if kind == "struct":
+        prefix = f"{path}." if path else ""
+        names = [p[len(prefix):] for p in types if p.startswith(prefix) and p != path]
+        fields = [T.StructField(n, schema_of_paths(types, prefix + n)) for n in sorted(names) if "." not in n and "[]" not in n]
+        return T.StructType(fields) if fields or not path else T.StringType()
+    return {"bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}.get(kind, T.StringType())

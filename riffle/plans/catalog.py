@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from riffle.operators import catalog as cat
 from riffle.operators.centres import first_tracks_as_centres, inertia, label_by_centres, silhouette
 from riffle.operators.scaling import as_array, fit_scales, scaled_columns
+from riffle.operators.summary import summarize
 from riffle.plans.sqlparts import INDEX_CTE, LABELLED_CTE, SCALED_CTE, sqdist
 from riffle.schema import FEATURES
 from riffle.sources.tables import read_catalog, read_table
@@ -184,3 +185,8 @@ SELECT CAST(label AS INTEGER) AS cluster, CAST(rank AS INTEGER) AS rank, track_i
   SELECT *, row_number() OVER (PARTITION BY label ORDER BY track_id) AS rank FROM labelled)
 WHERE rank <= 5
 """
+
+
+def summarize_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """At most 5,000 weighted tracks whose inertia for any centres is close to that of the whole index."""
+    return summarize(scaled_index(spark, base)).select("track_id", as_array().alias("standardized"), "weight")

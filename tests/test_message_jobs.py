@@ -53,3 +53,52 @@ def test_last_of_repeated_names_counts(spark):
     assert quality(df).first()["valid"] == 1
     got = {r["field"]: (r["type"], r["present"]) for r in field_types(df).collect()}
     assert got == {"track_id": ("string", 1), "a": ("struct", 1)}
+
+
+def paths_of(value, path=None):
+    """(path, value) of everything inside a parsed document."""
+    inside = []
+    if isinstance(value, dict):
+        inside = [(k if path is None else f"{path}.{k}", v) for k, v in value.items()]
+    elif isinstance(value, list):
+        inside = [(f"{path}[]", v) for v in value]
+    return [found for p, v in inside for found in [(p, v), *paths_of(v, p)]]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_track_schema_reads_the_topic_back(spark, sf, tmp_path):
+    base = data_dir(sf)
+    documents = {}
+    for _, part, offset, value, _ in topic_rows(base, "track_feed"):
+        state, found = brute.parse_object(value)
+        if state == "object":
+            documents.setdefault((part, offset), []).append(found)
+    kinds, present = {}, {}
+    for copies in documents.values():
+        for document in copies:
+            found = paths_of(document)
+            for path, value in found:
+                kinds.setdefault(path, set()).add(brute.kind(value))
+            for path in {p for p, v in found if v is not None}:
+                present[path] = present.get(path, 0) + 1
+    names = {"integer": "bigint", "number": "double", "object": "struct"}
+
+    def type_of(kinds):
+        kinds = kinds - {"null"}
+        if kinds == {"integer", "number"}:
+            return "double"
+        return "null" if not kinds else names.get(min(kinds), min(kinds)) if len(kinds) == 1 else "string"
+
+    got = {r["path"]: (r["type"], r["present"]) for r in messages.infer_track_schema(spark, base, f"{tmp_path}/read").collect()}
+    assert got == {p: (type_of(k), present.get(p, 0)) for p, k in kinds.items()}
+
+    def same(document, read):
+        if isinstance(document, dict):
+            return all(same(v, read[k]) for k, v in document.items())
+        if isinstance(document, list):
+            return len(document) == len(read) and all(map(same, document, read))
+        return document == read or document != document
+
+    for r in spark.read.parquet(f"{tmp_path}/read").collect():
+        read = r["document"].asDict(recursive=True)
+        assert any(same(d, read) for d in documents[r["partition"], r["offset"]])
