@@ -73,6 +73,28 @@ def test_terms_that_reveal_a_value(spark):
         assert row.text == re.sub(r"[a-z]+@example\.org", "[email]", texts[row.doc_id].replace("Zoltan", "[term]"))
 
 
+def joined_rows(plan):
+    """The most rows that any join of a plan has made."""
+    made = [joined_rows(plan.children().apply(i)) for i in range(plan.children().size())]
+    return max([plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0, *made])
+
+
+def test_common_terms_join_once(spark):
+    """Invented people, each with an address that their own name and a word of every text stand near."""
+    people = [(f"{name}@example.org", name) for name in ("ada", "bo", "cy")]
+    found = [(i, [(address, f"{name} hello {'abcde'[i % 5]}")]) for i, (address, name) in enumerate(people * 5)]
+    found = spark.createDataFrame(found, "row long, mentions array<struct<value:string,near:string>>")
+    texts = [name for _, name in people * 5] + [""] * 485
+    docs = spark.createDataFrame([(f"hello {t}",) for t in texts], "text string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan holds its own counts
+    try:
+        terms = privacy.revealing_terms(found, docs)
+        assert {r.value: r.terms for r in terms.collect()} == {address: [name] for address, name in people}
+        assert joined_rows(terms._jdf.queryExecution().executedPlan()) <= 6  # pairs of an address and a term
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_digests(spark):
     text = "é a@b.co 1.2.3.4"
     row = privacy.span_digests(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
