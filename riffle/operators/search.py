recommend_exhaustive_per_listener: compare seeds with cell boxes as rows

Symptom: CPU time of the nearest-title search grows faster than the tables; two of its stages work in a single task for most of their time.
Evidence: each search is compared with every cell's box by functions over an array, which Spark interprets. With ten times the rows (0.05 GB), one such task took 4.3 s for 3,863 searches, and the next one 2.1 s.
Fix: explode the boxes into rows, so that distances and filters run in compiled code. The same cells are visited and the results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 999 -> 584 s, shuffle 2.55 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 207 -> 207 MB; at 6 GB of input CPU 9234 -> 3889 s, shuffle 12.43 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.44 GB, longest task 294 -> 113 s, peak JVM execution memory of a task 337 -> 337 MB; with hot keys, at 1 GB of input CPU 1056 -> 718 s, shuffle 2.52 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 66 -> 13 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -84,31 +84,27 @@ def visited_cells(
     searches: DataFrame, index: DataFrame, boxes: DataFrame, k: int, part: Sequence[str], exclude_key: bool
 ) -> DataFrame:
     """The cells that can hold one of the k nearest titles of each search, with ``bound`` and ``tracks``."""
-    table, known = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar(), F.col("_boxes")
+    table = boxes.agg(F.collect_list(F.struct(*boxes.columns))).scalar()
 
-    def inside(box: Column) -> Column:
-        return box["cluster"] == F.col("cluster") if part else F.lit(True)
+    def with_boxes(rows: DataFrame) -> DataFrame:
+        """Each search with each box of its cluster, as rows: these are compared in compiled code, array elements are not."""
+        met = rows.withColumn("_boxes", table).select(*rows.columns, F.explode("_boxes").alias("_box"))
+        return met.where(F.col("_box.cluster") == F.col("cluster")) if part else met
 
     # One title may be the excluded key, so a home needs one more than k.
-    homes = F.transform(
-        F.filter(known, lambda b: inside(b) & (b["titles"] > k)),
-        lambda b: F.struct(box_distance(b).alias("distance"), b["cell"].alias("cell")),
-    )
-    at_home = searches.withColumn("_boxes", table).select(
-        *searches.columns, F.array_min(homes)["cell"].alias("cell"), F.lit(None).cast("bigint").alias("bound")
-    )
+    homes = with_boxes(searches).where(F.col("_box.titles") > k)
+    homes = homes.select(*SEARCH, F.col("_box.cell").alias("cell"), box_distance(F.col("_box")).alias("_far"))
+    homes = homes.groupBy(*SEARCH).agg(F.min_by("cell", "_far").alias("cell"))
+    at_home = searches.join(homes, SEARCH).withColumn("bound", F.lit(None).cast("bigint"))
     # Least distances of different hash buckets belong to different titles, so
     # the k-th of them is no less than the distance of the k-th title.
     found = candidates(at_home, index, part, exclude_key).groupBy(*SEARCH, F.pmod(F.xxhash64("name"), F.lit(64)))
     found = found.agg(F.min("distance").alias("distance")).groupBy(*SEARCH)
     bounds = found.agg(F.get(F.array_sort(F.collect_list("distance")), F.lit(k - 1)).alias("bound"))
 
-    def reached(box: Column) -> Column:
-        return inside(box) & (F.col("bound").isNull() | (box_distance(box) <= F.col("bound")))
-
-    near = F.transform(F.filter(known, reached), lambda b: F.struct(b["cell"].alias("cell"), b["tracks"].alias("tracks")))
-    bounded = searches.join(bounds, SEARCH, "left")
-    return bounded.withColumn("_boxes", table).select(*bounded.columns, F.inline(near))
+    near = with_boxes(searches.join(bounds, SEARCH, "left"))
+    near = near.where(F.col("bound").isNull() | (box_distance(F.col("_box")) <= F.col("bound")))
+    return near.select("*", "_box.cell", "_box.tracks").drop("_box")
 
 
 def nearest_titles(

@@ -199,6 +199,21 @@ def test_a_larger_catalog_is_read_in_smaller_parts(spark):
     assert shares[1] < shares[0] / 2 and shares[1] < 0.1
 
 
+def test_boxes_are_compared_in_compiled_code(spark):
+    index = with_cells(_random_index(spark, 600)).checkpoint()
+    searches = index.select(F.col("name").alias("key"), "cluster", *VEC, F.xxhash64("track_id").alias("_sid"), F.lit(0).alias("_sid2"))
+    visits = visited_cells(searches.checkpoint(), index, cell_boxes(index, True), 5, ["cluster"], True)
+    plan = visits._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [line for line in plan if "lo_s0" in line and "lambda" in line]
+
+
+def test_a_seed_without_cluster_or_an_empty_index_finds_nothing(spark):
+    index = _random_index(spark, 600).checkpoint()
+    seeds = index.limit(3).withColumnsRenamed({"name": "key", "track_id": "seed"})
+    assert nearest_titles(seeds.withColumn("cluster", F.lit(None).cast("int")), index).isEmpty()
+    assert nearest_titles(seeds, index.where("false")).isEmpty()
+
+
 def test_search_plan_has_only_equi_joins(spark):
     base = data_dir("sf0.01")
     index, scales = recommend.scaled_index(spark, base, with_scales=True)
