recommendation_uptake: follow titles through two sorts instead of a join

Symptom: the follow-up shuffled about 2 GB for each GB it read, and decoded every recommendation twice.
Evidence: of 84 MB shuffled for 0.04 GB of tables, most came from running the plays through two branches (single plays and first plays of a day), each with its own exchanges, and joining them again.
Fix: take both figures from one sort by listener, title and day. Only recommendations and the first play of each day go on to a second sort by listener and title. The join is gone; nothing is broadcast.
Effect: at 1 GB of input CPU 380 -> 321 s, shuffle 0.81 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.08 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 117 -> 75 MB; at 6 GB of input CPU 890 -> 692 s, shuffle 4.99 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.51 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 503 -> 268 MB; with hot keys, at 1 GB of input CPU 354 -> 339 s, shuffle 0.91 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 126 -> 84 MB.

@@ -26,24 +26,22 @@ def follow_up(entries: DataFrame, plays: DataFrame) -> DataFrame:
     """Adds to each entry whether its title was heard before and when it was first played later.
 
     Entries and plays of a title are never paired. They are sorted together by day,
-    which finds later plays of the same day; the first plays of each day, a row per
-    day, give the rest. So a title that one listener has on repeat is split by days.
+    which finds later plays of the same day. Of the plays, only the first of each day
+    goes on to give the rest, so a title that one listener has on repeat is split by days.
     """
     events = entries.withColumn("at", F.unix_micros("recommended_at")).unionByName(
         plays.withColumn("at", F.unix_micros("played_at")), allowMissingColumns=True
     )
     events = events.withColumn("day", F.floor(F.col("at") / DAY))
-    later = Window.partitionBy(*TITLE, "day").orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
-    same_day = events.withColumn("_today", F.min("played_at").over(later)).where("offset IS NOT NULL")
-
-    days = events.groupBy(*TITLE, "day").agg(F.min("played_at").alias("_first"))
-    next_days = Window.partitionBy(*TITLE).orderBy(-F.col("day")).rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(
-        *TITLE, "day",
-        F.min("_first").over(next_days).alias("_next"),
-        F.min("_first").over(Window.partitionBy(*TITLE)).alias("_ever"),
-    )
-    return same_day.join(days, [*TITLE, "day"]).select(
+    day = Window.partitionBy(*TITLE, "day")
+    later = day.orderBy(-F.col("at")).rangeBetween(Window.unboundedPreceding, -1)
+    events = events.withColumns({"_today": F.min("played_at").over(later), "_first": F.min("played_at").over(day)})
+    events = events.where("offset IS NOT NULL OR played_at = _first")
+
+    title = Window.partitionBy(*TITLE)
+    next_days = title.orderBy(-F.col("day")).rangeBetween(Window.unboundedPreceding, -1)
+    events = events.withColumns({"_next": F.min("_first").over(next_days), "_ever": F.min("_first").over(title)})
+    return events.where("offset IS NOT NULL").select(
         "partition", "offset", "user_id", "recommended_at", "key", "name", "distance",
         F.coalesce(F.col("_ever") <= F.col("recommended_at"), F.lit(False)).alias("heard_before"),
         F.coalesce("_today", "_next").alias("first_played_at"),

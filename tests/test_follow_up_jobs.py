@@ -41,6 +41,8 @@ def test_uptake_finds_plays_on_the_same_and_on_later_days(spark):
     got = {r["offset"]: (r["heard_before"], r["first_played_at"] and r["first_played_at"].strftime("%d %H"))
            for r in uptake.follow_up(entries, plays).collect()}
     assert got == {0: (False, "01 10"), 1: (True, "01 12"), 2: (True, "05 01"), 3: (True, None), 4: (False, None)}
+    plan = uptake.follow_up(entries, plays)._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
