recommend_in_fixed_clusters: scale only the plays chosen as seeds

Symptom: choosing one seed play per listener makes up most of the shuffle.
Evidence: of 193 MB shuffled for 0.05 GB of tables, 135 MB were plays, each with its nine features twice: as recorded and scaled.
Fix: choose the seeds first and scale only those. The same plays are chosen; the other per-listener recommenders and similar_tracks_from_history gain too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 839 -> 756 s, shuffle 2.51 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 175 -> 175 MB; at 6 GB of input CPU 5687 -> 3268 s, shuffle 12.52 -> 9.26 GB, spill 0.00 -> 0.00 GB, read 3.41 -> 3.41 GB, longest task 160 -> 83 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 1 GB of input CPU 903 -> 747 s, shuffle 2.48 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 39 -> 12 s, peak JVM execution memory of a task 175 -> 175 MB.

@@ -23,15 +23,18 @@ def archive_identity() -> list[Column]:
     return [F.col("play_id"), F.unix_micros(F.col("timestamp")), F.col("track_id")]
 
 
-SEED_COLUMNS = ["track_id", "track_name", *FEATURES, *VEC]
+SEED_COLUMNS = ["track_id", "track_name", *FEATURES]
 
 
 def choose_seeds(
-    plays: DataFrame, by: Sequence[str], identity: Sequence[Column] | None = None, salt: str = "seed"
+    plays: DataFrame, by: Sequence[str], scales: Sequence[float], identity: Sequence[Column] | None = None, salt: str = "seed"
 ) -> DataFrame:
-    """One play per group (``by`` empty: one for everything), as seed_track_id, key and s0..s8."""
-    picked = pick_one(plays, by, identity or archive_identity(), salt=salt, columns=SEED_COLUMNS)
-    return picked.select(
+    """One valid play per group (``by`` empty: one for everything), as seed_track_id, key and s0..s8.
+
+    Only the chosen plays are scaled, so the others are shuffled without s0..s8.
+    """
+    picked = pick_one(valid_rows(plays), by, identity or archive_identity(), salt=salt, columns=SEED_COLUMNS)
+    return scaled_plays(picked, scales).select(
         *by, F.col("track_id").alias("seed_track_id"), F.col("track_name").alias("key"), *FEATURES, *VEC
     )
 

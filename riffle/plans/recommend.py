@@ -16,7 +16,7 @@ from riffle.operators.model import TrackModel, ensure_track_model, file_digest
 from riffle.operators.releases import model_in_service
 from riffle.operators.scaling import VEC
 from riffle.operators.search import nearest_titles, nearest_to_one
-from riffle.operators.seeds import choose_seeds, scaled_plays, seed_token_sql
+from riffle.operators.seeds import choose_seeds, seed_token_sql
 from riffle.operators.sinks import TopicSink, materialize, publish
 from riffle.plans.catalog import scaled_index
 from riffle.plans.sqlparts import LABELLED_CTE, SCALED_CTE, VALID_PLAYS_WHERE, sqdist
@@ -40,8 +40,7 @@ def publish_recommendations(recs: DataFrame, spark: SparkSession, sink: TopicSin
 
 
 def listener_seeds(spark: SparkSession, base: str, scales) -> DataFrame:
-    plays = scaled_plays(read_history(spark, base).where(F.col("user_id").isNotNull()), scales)
-    return choose_seeds(plays, ["user_id"])
+    return choose_seeds(read_history(spark, base).where(F.col("user_id").isNotNull()), ["user_id"], scales)
 
 
 def recommend_per_listener(
@@ -181,8 +180,8 @@ SELECT seed_track_id, plays, key, CAST(rank AS INTEGER) AS rank, name, distance
 def similar_tracks_from_history(spark: SparkSession, base: str, releases: str | None = None) -> DataFrame:
     """One seed play of the whole archive, and the five nearest titles of its cluster, its own title included."""
     model, index = load_model(spark, base, releases)
-    plays = scaled_plays(read_history(spark, base), model.scales)
-    seed = model.assign(choose_seeds(plays, []), label="cluster", centroid=None)
+    seed = choose_seeds(read_history(spark, base), [], model.scales)
+    seed = model.assign(seed, label="cluster", centroid=None)
     recs = nearest_to_one(seed, index.withColumnRenamed("prediction", "cluster"), exclude_key=False)
     return recs.select("seed_track_id", "key", "cluster", "rank", "name", "distance")
 

@@ -199,6 +199,11 @@ def test_a_larger_catalog_is_read_in_smaller_parts(spark):
     assert shares[1] < shares[0] / 2 and shares[1] < 0.1
 
 
+def test_only_chosen_plays_are_scaled(spark):
+    plan = recommend.listener_seeds(spark, data_dir("sf0.01"), [2.0] * 9)._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ 2.0" in plan[: plan.index("Join")] and "/ 2.0" not in plan[plan.index("Join") :]
+
+
 def test_boxes_are_compared_in_compiled_code(spark):
     index = with_cells(_random_index(spark, 600)).checkpoint()
     searches = index.select(F.col("name").alias("key"), "cluster", *VEC, F.xxhash64("track_id").alias("_sid"), F.lit(0).alias("_sid2"))
